@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.operators import clean, combine, ml, summaries
@@ -39,17 +39,17 @@ def etl_to_lake(raw: DataFrame, trusted_path: str, run_ts=None,
                 partition_cols=("año", "mes")) -> dict:
     """Standardise and validate raw records and replace the trusted table.
 
-    Returns total, valid and rejected row counts, observed during the single write pass.
+    Returns total, valid and rejected row counts. The valid count is read from the written
+    table's footers; the total is a count of the raw input (a metadata read for Parquet).
     """
-    use_utc(raw.sparkSession)
+    spark = raw.sparkSession
+    use_utc(spark)
     run_ts = fixed_run_ts(run_ts)
     clean.require_rows(raw, "raw zone")
-    total = Observation("raw")
-    valid = Observation("valid")
-    std = clean.standardize_cases(raw, run_ts).observe(total, F.count(F.lit(1)).alias("rows"))
-    trusted = clean.quality_filter(std).observe(valid, F.count(F.lit(1)).alias("rows"))
+    trusted = clean.valid_cases(raw, run_ts)
     lake.write_partitioned(trusted, trusted_path, partition_cols)
-    t, v = total.get["rows"], valid.get["rows"]
+    v = spark.read.parquet(trusted_path).count()
+    t = raw.count()
     return {"total_rows": t, "valid_rows": v, "rejected_rows": t - v, "run_ts": run_ts}
 
 
