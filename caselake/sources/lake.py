@@ -44,6 +44,8 @@ def register_table(spark: SparkSession, name: str, path: str, source: str = "par
 
     A partitioned table has its partitions recovered, or it would read no rows.
     """
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
     options = {}
     if header is not None:
         options["header"] = str(bool(header)).lower()
