@@ -272,7 +272,7 @@ def random_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _trained(spark, folder):
-    rows = _model_rows(spark, folder).persist()
+    rows = _model_rows(spark, folder)
     model = ml.train_outcome_model(rows.filter(F.col("split") == "train"))
     return rows, model
 
@@ -317,7 +317,7 @@ def predict_outcome(spark: SparkSession, folder: str) -> DataFrame:
     trusted_path = work_dir(spark, "trusted")
     jobs.etl_to_lake(_raw(spark, folder), trusted_path, QUERY_RUN_TS)
     out = work_dir(spark, "ml_predictions")
-    jobs.predict_outcome(spark, trusted_path, out, QUERY_RUN_TS, verbose=False)
+    jobs.predict_outcome(spark, trusted_path, out, QUERY_RUN_TS)
     return jobs.read_predictions(spark, out)
 
 

@@ -329,6 +329,34 @@ SELECT ciudad_municipio, rows::BIGINT AS rows FROM c
 WHERE rows >= 0.01 * (SELECT count(*) FROM case_reports WHERE ciudad_municipio IS NOT NULL)"""
 
 
+_TRUSTED_VALUES = f"""id_de_caso, p_report AS fecha_reporte_web, p_notified AS fecha_de_notificaci_n, departamento,
+    n_dep AS departamento_nom, ciudad_municipio, n_city AS ciudad_municipio_nom, p_age AS edad, unidad_medida, sexo,
+    fuente_tipo_contagio, ubicacion, n_status AS estado, recuperado, fecha_inicio_sintomas,
+    p_diagnosed AS fecha_diagnostico, p_recovered AS fecha_recuperado, p_died AS fecha_muerte, tipo_recuperacion,
+    pais_viajo_1_nom, per_etn_, nom_grupo_, source_file, {RUN_TS} AS proceso_etl_timestamp"""
+
+ETL_TO_LAKE_SQL = f"""WITH {_STD}
+SELECT {_TRUSTED_VALUES}, CAST(day(p_report) AS INTEGER) AS dia,
+  CAST(year(p_report) AS INTEGER) AS "año", CAST(month(p_report) AS INTEGER) AS mes
+FROM valid"""
+
+COMBINE_SOURCES_SQL = f"""WITH {_STD},
+trusted AS (
+  SELECT id_de_caso, p_report AS fecha_reporte_web, p_notified AS fecha_de_notificaci_n, departamento,
+    n_dep AS departamento_nom, ciudad_municipio AS ciudad_municipio_nom, CAST(p_age AS VARCHAR) AS edad,
+    unidad_medida, sexo, fuente_tipo_contagio, ubicacion, n_status AS estado, recuperado, fecha_inicio_sintomas,
+    p_diagnosed AS fecha_diagnostico, p_recovered AS fecha_recuperado, p_died AS fecha_muerte, tipo_recuperacion,
+    pais_viajo_1_nom, per_etn_, nom_grupo_, source_file, {RUN_TS} AS proceso_etl_timestamp,
+    CAST(year(p_report) AS INTEGER) AS "año", CAST(month(p_report) AS INTEGER) AS mes,
+    CAST(day(p_report) AS INTEGER) AS dia
+  FROM valid),
+sim AS (
+  SELECT sim_id, ciudad_municipio_nom, departamento_nom, edad, estado, sexo, fuente_tipo_contagio, recuperado,
+    timezone('UTC', fecha_reporte_web) AS fecha_reporte_web, origin
+  FROM simulated_cases)
+SELECT * FROM trusted UNION ALL BY NAME SELECT * FROM sim"""
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -375,4 +403,6 @@ def all_queries() -> dict[str, str]:
         "stream_daily_cases": STREAM_DAILY_CASES_SQL,
         "stream_status_counts": STREAM_STATUS_COUNTS_SQL,
         "approx_top_municipalities": APPROX_TOP_MUNICIPALITIES_SQL,
+        "etl_to_lake": ETL_TO_LAKE_SQL,
+        "combine_sources": COMBINE_SOURCES_SQL,
     }

@@ -77,3 +77,14 @@ def test_register_table_recovers_partitions(spark, small_dir, tmp_dir):
     lake.write_csv(spark.range(5).withColumnRenamed("id", "n"), csv_dir)
     c = lake.register_table(spark, "csv_test", csv_dir, source="csv", schema="n long", header=True)
     assert sorted(r.n for r in c.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_command_line_etl_and_upsert(spark, small_dir, tmp_dir):
+    from caselake.plans import cli
+
+    raw = os.path.join(small_dir, "case_reports.parquet")
+    out = cli.main(["etl", "--raw", raw, "--raw-format", "parquet", "--trusted", os.path.join(tmp_dir, "t"),
+                    "--run-ts", "2022-07-01T00:00:00"])
+    assert out["valid_rows"] > 0
+    state = cli.main(["upsert", "--raw", raw, "--raw-format", "parquet", "--state", os.path.join(tmp_dir, "s")])
+    assert state["cases"] == lake.read_table(spark, small_dir, "case_reports").select("id_de_caso").distinct().count()
