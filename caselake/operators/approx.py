@@ -32,10 +32,11 @@ def frequent_values(raw: DataFrame, column: str, min_share: float = 0.01) -> Dat
     """Values holding at least ``min_share`` of all non-NULL rows of ``column``.
 
     Counts are exact: the per-value count is a partial aggregate (one pass over the rows,
-    one shuffle of distinct values), and the total is a scalar subquery Spark evaluates
-    once and inlines as a literal, so no join or single-task window is needed.
+    one shuffle of distinct values). The total is summed from those counts in a scalar
+    subquery that reuses the same shuffle output, so the rows are read once and no join or
+    single-task window is needed.
     """
     present = raw.filter(F.col(column).isNotNull())
     counts = present.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-    total = present.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("rows")).scalar()
     return counts.filter(F.col("rows") >= F.lit(min_share) * total)

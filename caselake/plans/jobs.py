@@ -145,7 +145,7 @@ def audit_calls(attempts: DataFrame, raw_files: DataFrame) -> DataFrame:
     an error record otherwise ('file not found', 'unreadable file' or the call's error).
     """
     files = raw_zone.classify_bodies(raw_files.select("path", "body"), line_values="any") \
-        .select(F.col("path").alias("_path"), "layout", "records")
+        .select(F.col("path").alias("_path"), "layout", F.size("records").alias("n_records"))
     a = attempts.join(files, attempts["landed_path"] == files["_path"], "left")
     found = F.col("_path").isNotNull()
     readable = F.col("layout").isNotNull()
@@ -158,7 +158,7 @@ def audit_calls(attempts: DataFrame, raw_files: DataFrame) -> DataFrame:
     return a.select(
         "attempt_id",
         raw_zone.batch_timestamp(F.col("started_at")).alias("timestamp"),
-        F.when(ok, F.size("records")).cast("bigint").alias("records_count"),
+        F.when(ok, F.col("n_records")).cast("bigint").alias("records_count"),
         "source",
         F.when(ok, F.lit("success")).otherwise(F.lit("error")).alias("status"),
         F.col("landed_path").alias("filename"),

@@ -117,21 +117,27 @@ def ingest_manifest_stream(spark: SparkSession, raw_root: str, log_dir: str, che
     are found in a listing of the zone at each trigger. Records whose file is already in the
     log are skipped, so replays and restarts never write a file twice.
     """
+    from caselake.session import list_files, qualify
     from caselake.sources import raw_zone
 
+    base = qualify(spark, raw_root).rstrip("/") + "/"
+    uri = F.col("_metadata.file_path")
     stream = spark.readStream.format("text").option("wholetext", True) \
         .option("recursiveFileLookup", True)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    texts = stream.load(raw_root).select(F.col("_metadata.file_path").alias("uri"),
-                                         F.col("value").alias("body"))
+    texts = stream.load(raw_root).select(
+        F.when(uri.startswith(base), F.substring(uri, len(base) + 1, 1 << 30)).otherwise(uri).alias("path"),
+        F.col("value").alias("body"),
+        F.unix_micros(F.col("_metadata.file_modification_time")).alias("modified_us"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        listing = raw_zone.list_raw_files(spark, raw_root)
-        bodies = listing.join(batch, "uri", "left").filter(
-            F.col("body").isNotNull() | (F.col("length") == 0)).select(
-            "path", F.coalesce("body", F.lit("")).alias("body"),
-            (F.col("modified_ms") * 1000).cast("long").alias("modified_us"))
+        empties = [(u[len(base):] if u.startswith(base) else u, "", modified * 1000)
+                   for u, length, modified in list_files(spark, raw_root) if length == 0]
+        bodies = batch
+        if empties:
+            bodies = bodies.unionByName(
+                spark.createDataFrame(empties, "path string, body string, modified_us bigint"))
         records = raw_zone.ingest_manifest(bodies, source)
         if path_exists(spark, log_dir):
             logged = spark.read.schema("filename string").parquet(log_dir)
