@@ -3,6 +3,8 @@
 from caselake.functions.parse import (
     AGE_TEXT_PATTERN,
     DATE_TEXT_PATTERN,
+    audit_stamp,
+    date_parts,
     parse_age,
     parse_decimal,
     parse_timestamp,
@@ -11,6 +13,6 @@ from caselake.functions.parse import (
 from caselake.functions.text import binary_label, fill_category, is_blank, normalize_text
 
 __all__ = [
-    "AGE_TEXT_PATTERN", "DATE_TEXT_PATTERN", "parse_age", "parse_decimal", "parse_timestamp",
+    "AGE_TEXT_PATTERN", "DATE_TEXT_PATTERN", "audit_stamp", "date_parts", "parse_age", "parse_decimal", "parse_timestamp",
     "utc_day_start", "binary_label", "fill_category", "is_blank", "normalize_text",
 ]

@@ -60,3 +60,18 @@ def parse_decimal(c) -> Column:
 def utc_day_start(day) -> Column:
     """Midnight starting a calendar day, as a timestamp (UTC in the jobs)."""
     return F.to_timestamp(F.lit(str(day)) if not isinstance(day, Column) else day)
+
+
+def date_parts(ts) -> dict:
+    """Year, month and day of a timestamp, as int columns keyed by their default names."""
+    ts = _col(ts)
+    return {"año": F.year(ts), "mes": F.month(ts), "dia": F.dayofmonth(ts)}
+
+
+def audit_stamp(run_ts) -> Column:
+    """The run's load time as a timestamp literal, fixed once per run (not per action)."""
+    if isinstance(run_ts, Column):
+        return run_ts
+    if isinstance(run_ts, str):
+        return F.to_timestamp(F.lit(run_ts))
+    return F.lit(run_ts).cast("timestamp")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caselake.functions import fill_category, normalize_text, parse_age, parse_timestamp
+from caselake.functions import audit_stamp, date_parts, fill_category, normalize_text, parse_age, parse_timestamp
 from caselake.schemas import DATE_COLUMNS, ETL_FIELDS
 
 # Names of the added report-date part columns; the first two partition the trusted table.
@@ -20,11 +20,7 @@ MAX_AGE = 120
 def _run_ts_col(run_ts) -> Column:
     if run_ts is None:
         run_ts = dt.datetime.now(dt.timezone.utc)
-    if isinstance(run_ts, Column):
-        return run_ts
-    if isinstance(run_ts, str):
-        return F.to_timestamp(F.lit(run_ts))
-    return F.lit(run_ts).cast("timestamp")
+    return audit_stamp(run_ts)
 
 
 def add_missing_columns(df: DataFrame, columns=ETL_FIELDS) -> DataFrame:
@@ -47,13 +43,8 @@ def standardize_cases(df: DataFrame, run_ts=None, part_columns=DATE_PART_COLUMNS
     parsed["ciudad_municipio_nom"] = normalize_text("ciudad_municipio_nom")
     parsed["estado"] = fill_category("estado")
     df = df.withColumns(parsed)
-    year, month, day = part_columns
-    return df.withColumns({
-        "proceso_etl_timestamp": _run_ts_col(run_ts),
-        year: F.year("fecha_reporte_web"),
-        month: F.month("fecha_reporte_web"),
-        day: F.dayofmonth("fecha_reporte_web"),
-    })
+    parts = dict(zip(part_columns, date_parts("fecha_reporte_web").values()))
+    return df.withColumns({"proceso_etl_timestamp": _run_ts_col(run_ts), **parts})
 
 
 def valid_condition(report_ts: Column = None, age: Column = None) -> Column:
@@ -68,6 +59,14 @@ def quality_filter(df: DataFrame) -> DataFrame:
     return df.filter(valid_condition())
 
 
+def not_null_filter(df: DataFrame, *columns: str) -> DataFrame:
+    """Drop rows with NULL in any of the columns (before grouping a measure)."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return df.filter(cond)
+
+
 def valid_cases(raw: DataFrame, run_ts=None) -> DataFrame:
     """Raw case rows as the trusted zone holds them: standardised, then validated."""
     return quality_filter(standardize_cases(raw, run_ts))

@@ -107,3 +107,14 @@ def test_notified_range_reaches_parquet_scan(spark, tmp_dir):
     plan = summaries.notified_in_range(spark.read.parquet(f"{tmp_dir}/t"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PushedFilters: [IsNotNull(fecha_de_notificaci_n), GreaterThanOrEqual(fecha_de_notificaci_n" in plan
+
+
+def test_sql_view_sort_and_preview(spark):
+    df = spark.createDataFrame([("a", 3), ("b", 5), ("c", 5), (None, 1)], "k string, v int")
+    out = summaries.sql_over_view(df, "covid_data", "SELECT k, v FROM covid_data WHERE v > 1")
+    assert out.count() == 3
+    top = summaries.preview(df, 2, [F.col("v").desc(), F.col("k")]).collect()
+    assert [r.k for r in top] == ["b", "c"]
+    assert [r.k for r in summaries.sort_desc(df, "v", "k").collect()] == ["b", "c", "a", None]
+    assert clean.not_null_filter(df, "k").count() == 3
+    assert summaries.row_count(df).first().rows == 4
