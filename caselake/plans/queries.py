@@ -81,6 +81,15 @@ def avg_age_by_status(spark: SparkSession, folder: str) -> DataFrame:
         F.col("avg_age").desc_nulls_last(), F.col("estado").asc_nulls_last())
 
 
+def describe_and_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis job over the combined table: writes both status summaries and returns the
+    one-hot encoded table (rows with a NULL or blank status cannot be encoded and are left out)."""
+    base = work_dir(spark, "analysis")
+    lake.write_parquet(_combined(spark, folder), f"{base}/combined")
+    outputs = jobs.describe_and_encode(spark, f"{base}/combined", f"{base}/refined")
+    return spark.read.parquet(outputs["transformed_data"])
+
+
 def valid_cases_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Valid cases and mean age per normalised status."""
     return summaries.valid_cases_by_status(_valid(spark, folder))

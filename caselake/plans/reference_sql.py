@@ -340,7 +340,7 @@ SELECT {_TRUSTED_VALUES}, CAST(day(p_report) AS INTEGER) AS dia,
   CAST(year(p_report) AS INTEGER) AS "año", CAST(month(p_report) AS INTEGER) AS mes
 FROM valid"""
 
-COMBINE_SOURCES_SQL = f"""WITH {_STD},
+_COMBINED = f"""{_STD},
 trusted AS (
   SELECT id_de_caso, p_report AS fecha_reporte_web, p_notified AS fecha_de_notificaci_n, departamento,
     n_dep AS departamento_nom, ciudad_municipio AS ciudad_municipio_nom, CAST(p_age AS VARCHAR) AS edad,
@@ -353,8 +353,18 @@ trusted AS (
 sim AS (
   SELECT sim_id, ciudad_municipio_nom, departamento_nom, edad, estado, sexo, fuente_tipo_contagio, recuperado,
     timezone('UTC', fecha_reporte_web) AS fecha_reporte_web, origin
-  FROM simulated_cases)
-SELECT * FROM trusted UNION ALL BY NAME SELECT * FROM sim"""
+  FROM simulated_cases),
+combined AS (SELECT * FROM trusted UNION ALL BY NAME SELECT * FROM sim)"""
+
+COMBINE_SOURCES_SQL = f"""WITH {_COMBINED} SELECT * FROM combined"""
+
+DESCRIBE_AND_ENCODE_SQL = f"""WITH {_COMBINED},
+v AS (SELECT * FROM combined WHERE estado IS NOT NULL AND estado <> ''),
+r AS (SELECT estado, row_number() OVER (ORDER BY count(*) DESC, estado) - 1 AS idx FROM v GROUP BY estado),
+k AS (SELECT count(*) AS k FROM r)
+SELECT v.*, CAST(r.idx AS DOUBLE) AS estado_index,
+  list_transform(range(k.k - 1), lambda i: CASE WHEN i = r.idx THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS estado_encoded
+FROM v JOIN r ON v.estado = r.estado CROSS JOIN k"""
 
 
 def all_queries() -> dict[str, str]:
@@ -405,4 +415,5 @@ def all_queries() -> dict[str, str]:
         "approx_top_municipalities": APPROX_TOP_MUNICIPALITIES_SQL,
         "etl_to_lake": ETL_TO_LAKE_SQL,
         "combine_sources": COMBINE_SOURCES_SQL,
+        "describe_and_encode": DESCRIBE_AND_ENCODE_SQL,
     }

@@ -65,3 +65,27 @@ def test_weekly_watermarked_stream_closes_weeks(spark, odd_dir, tmp_dir):
     out = spark.read.parquet(f"{base}/sink")
     assert set(out.columns) == {"week_start", "week_end", "departamento_nom", "cases"}
     assert out.filter(F.dayofweek("week_start") != 2).count() == 0
+
+
+def test_manifest_stream_exactly_once_across_restarts(spark, tmp_dir):
+    from caselake.sources import raw_zone
+
+    zone = os.path.join(tmp_dir, "zone")
+    os.makedirs(os.path.join(zone, "raw"))
+    # Bodies made up for the test.
+    first = {"raw/covid_data_20200501_000000.json": '[{"id_de_caso": "1"}]',
+             "raw/covid_data_20200502_000000.json": "",
+             "raw/covid_data_20200503_000000.json": '[{"id_de_caso": "2"'}
+    second = {"raw/covid_data_20200504_000000.json": '{"id_de_caso": "3"}\n{"id_de_caso": "4"}',
+              "raw/covid_data_20200505_000000.json": ""}
+    base = work_dir(spark, "test_manifest_stream")
+    for batch in (first, second, {}):
+        for p, body in batch.items():
+            with open(os.path.join(zone, p), "w") as fh:
+                fh.write(body)
+        streaming.ingest_manifest_stream(spark, zone, f"{base}/log", f"{base}/ckpt", "feed",
+                                         max_files_per_trigger=1)
+    log = spark.read.parquet(f"{base}/log")
+    assert log.count() == 5 and log.select("filename").distinct().count() == 5
+    want = raw_zone.ingest_manifest(raw_zone.read_bodies(spark, zone), "feed")
+    assert bag(log.collect()) == bag(want.collect())

@@ -47,6 +47,7 @@ LIBRARY_QUERIES = {
     "approx_top_municipalities": q.approx_top_municipalities,
     "etl_to_lake": q.etl_to_lake,
     "combine_sources": q.combine_sources,
+    "describe_and_encode": q.describe_and_encode,
 }
 
 
