@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,14 +123,18 @@ def predict_outcome(spark: SparkSession, trusted_path: str, output_path: str, ru
     test = rows.filter(F.col("split") == "test")
     model = ml.train_outcome_model(train, max_iter)
     mapping = ml.category_mapping(spark, model)
-    scored = ml.score(model, test).withColumn("features", ml.feature_array()) \
-        .withColumn("features_json", F.to_json("features"))
-    auc = ml.roc_auc(scored)
-    if verbose:
-        for r in mapping.orderBy("feature", "index").collect():
-            print(f"{r['feature']}: {r['label']} -> {r['index']}")
-        print(f"Test ROC AUC: {auc}")
-    lake.write_csv(scored.select("features_json", ml.LABEL, "prediction"), output_path)
+    scored = ml.score(model, test).withColumn("features_json", F.to_json(ml.feature_array())) \
+        .select("features_json", ml.LABEL, "prediction", "probability") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        auc = ml.roc_auc(scored)
+        if verbose:
+            for r in mapping.orderBy("feature", "index").collect():
+                print(f"{r['feature']}: {r['label']} -> {r['index']}")
+            print(f"Test ROC AUC: {auc}")
+        lake.write_csv(scored.select("features_json", ml.LABEL, "prediction"), output_path)
+    finally:
+        scored.unpersist()
     return {"auc": auc, "model": model, "predictions_path": output_path,
             "run_ts": fixed_run_ts(run_ts)}
 
