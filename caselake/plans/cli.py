@@ -36,6 +36,8 @@ def _jdbc_props(args) -> dict:
 
 def build_parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="caselake")
+    p.add_argument("--overwrite", action="store_true",
+                   help="replace existing output tables (by default an existing output fails the job)")
     sub = p.add_subparsers(dest="job", required=True)
 
     def raw_args(sp):
@@ -92,20 +94,21 @@ def main(argv=None) -> dict:
     from caselake.sources import jdbc, raw_zone
 
     args = build_parser().parse_args(argv)
+    mode = "overwrite" if args.overwrite else "errorifexists"
     spark = SparkSession.builder.appName(f"caselake-{args.job}").getOrCreate()
     if args.job == "etl":
-        out = jobs.etl_to_lake(_raw(spark, args.raw, args.raw_format), args.trusted, args.run_ts)
+        out = jobs.etl_to_lake(_raw(spark, args.raw, args.raw_format), args.trusted, args.run_ts, mode=mode)
     elif args.job == "etl-db":
         out = jobs.etl_to_lake_and_db(_raw(spark, args.raw, args.raw_format), args.trusted, args.url, args.table,
-                                      _jdbc_props(args), args.run_ts, args.connections, args.idempotent)
+                                      _jdbc_props(args), args.run_ts, args.connections, args.idempotent, mode)
     elif args.job == "combine":
         other = jdbc.read_jdbc(spark, args.url, args.table, _jdbc_props(args))
-        jobs.combine_sources(spark, args.trusted, other, args.combined)
+        jobs.combine_sources(spark, args.trusted, other, args.combined, mode)
         out = {"combined": args.combined}
     elif args.job == "analyze":
-        out = jobs.describe_and_encode(spark, args.combined, args.output)
+        out = jobs.describe_and_encode(spark, args.combined, args.output, mode)
     elif args.job == "predict":
-        out = jobs.predict_outcome(spark, args.trusted, args.output, args.run_ts)
+        out = jobs.predict_outcome(spark, args.trusted, args.output, args.run_ts, mode=mode)
         out.pop("model")
     elif args.job == "audit":
         jobs.ingest_audit(spark, spark.read.parquet(args.attempts), raw_zone.read_bodies(spark, args.raw),

@@ -37,8 +37,9 @@ def fixed_run_ts(run_ts=None) -> dt.datetime:
 
 
 def etl_to_lake(raw: DataFrame, trusted_path: str, run_ts=None,
-                partition_cols=("año", "mes")) -> dict:
-    """Standardise and validate raw records and replace the trusted table.
+                partition_cols=("año", "mes"), mode: str = "errorifexists") -> dict:
+    """Standardise and validate raw records and write the trusted table (``mode='overwrite'``
+    replaces an existing one).
 
     Returns total, valid and rejected row counts. The valid count is read from the written
     table's footers; the total is a count of the raw input (a metadata read for Parquet).
@@ -48,7 +49,7 @@ def etl_to_lake(raw: DataFrame, trusted_path: str, run_ts=None,
     run_ts = fixed_run_ts(run_ts)
     clean.require_rows(raw, "raw zone")
     trusted = clean.valid_cases(raw, run_ts)
-    lake.write_partitioned(trusted, trusted_path, partition_cols)
+    lake.write_partitioned(trusted, trusted_path, partition_cols, mode)
     v = spark.read.parquet(trusted_path).count()
     t = raw.count()
     return {"total_rows": t, "valid_rows": v, "rejected_rows": t - v, "run_ts": run_ts}
@@ -60,7 +61,8 @@ def to_db_rows(trusted: DataFrame, year_col: str = "año") -> DataFrame:
 
 
 def etl_to_lake_and_db(raw: DataFrame, trusted_path: str, url: str, table: str, properties: dict,
-                       run_ts=None, connections: int = 8, idempotent: bool = False) -> dict:
+                       run_ts=None, connections: int = 8, idempotent: bool = False,
+                       mode: str = "errorifexists") -> dict:
     """``etl_to_lake``, then append the same validated rows to the case database table.
 
     The rows are appended from the trusted table just written, so both sinks hold the same
@@ -68,7 +70,7 @@ def etl_to_lake_and_db(raw: DataFrame, trusted_path: str, url: str, table: str,
     read and counted before the append.
     """
     spark = raw.sparkSession
-    report = etl_to_lake(raw, trusted_path, run_ts)
+    report = etl_to_lake(raw, trusted_path, run_ts, mode=mode)
     before = jdbc.read_jdbc(spark, url, table, properties).count()
     rows = to_db_rows(spark.read.parquet(trusted_path))
     if idempotent:
@@ -80,10 +82,11 @@ def etl_to_lake_and_db(raw: DataFrame, trusted_path: str, url: str, table: str,
     return report
 
 
-def combine_sources(spark: SparkSession, trusted_path: str, other: DataFrame, combined_path: str) -> DataFrame:
-    """Union the trusted cases with another case table and replace the combined table."""
+def combine_sources(spark: SparkSession, trusted_path: str, other: DataFrame, combined_path: str,
+                    mode: str = "errorifexists") -> DataFrame:
+    """Union the trusted cases with another case table and write the combined table."""
     combined = combine.combine_sources(spark.read.parquet(trusted_path), other)
-    lake.write_parquet(combined, combined_path)
+    lake.write_parquet(combined, combined_path, mode)
     return spark.read.parquet(combined_path)
 
 
@@ -93,15 +96,16 @@ def status_summaries(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
             summaries.avg_by(combined, "estado", "edad", "avg_age"))
 
 
-def describe_and_encode(spark: SparkSession, combined_path: str, output_path: str) -> dict:
+def describe_and_encode(spark: SparkSession, combined_path: str, output_path: str,
+                        mode: str = "errorifexists") -> dict:
     """Write ``cases_by_state``, ``avg_age_by_state`` and the one-hot ``transformed_data``."""
     combined = spark.read.parquet(combined_path)
     by_count, by_age = status_summaries(combined)
     out = output_path.rstrip("/")
-    lake.write_parquet(by_count, f"{out}/cases_by_state")
-    lake.write_parquet(by_age, f"{out}/avg_age_by_state")
+    lake.write_parquet(by_count, f"{out}/cases_by_state", mode)
+    lake.write_parquet(by_age, f"{out}/avg_age_by_state", mode)
     encodable = combined.filter(F.col("estado").isNotNull() & (F.col("estado") != ""))
-    lake.write_parquet(ml.one_hot(encodable, "estado"), f"{out}/transformed_data")
+    lake.write_parquet(ml.one_hot(encodable, "estado"), f"{out}/transformed_data", mode)
     return {name: f"{out}/{name}" for name in ("cases_by_state", "avg_age_by_state", "transformed_data")}
 
 
@@ -112,9 +116,11 @@ def model_rows(trusted: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def predict_outcome(spark: SparkSession, trusted_path: str, output_path: str, run_ts=None,
-                    seed: int = 42, max_iter: int = 10, verbose: bool = True) -> dict:
-    """Train the recovery model on the keyed 80/20 split, score the test split, report AUC,
-    and replace the predictions CSV folder (a header in every part).
+                    seed: int = 42, max_iter: int = 10, verbose: bool = True,
+                    mode: str = "errorifexists") -> dict:
+    """Train the recovery model on the keyed 80/20 split, print the trained category
+    mapping, score the test split, report AUC, and write the predictions CSV folder with a
+    header in every part (``mode='overwrite'`` replaces the previous run's folder).
     """
     trusted = spark.read.parquet(trusted_path).select(
         "id_de_caso", "edad", "sexo", "fuente_tipo_contagio", "recuperado")
@@ -132,7 +138,7 @@ def predict_outcome(spark: SparkSession, trusted_path: str, output_path: str, ru
             for r in mapping.orderBy("feature", "index").collect():
                 print(f"{r['feature']}: {r['label']} -> {r['index']}")
             print(f"Test ROC AUC: {auc}")
-        lake.write_csv(scored.select("features_json", ml.LABEL, "prediction"), output_path)
+        lake.write_csv(scored.select("features_json", ml.LABEL, "prediction"), output_path, mode)
     finally:
         scored.unpersist()
     return {"auc": auc, "model": model, "predictions_path": output_path,

@@ -17,24 +17,27 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols=("año", "mes"), mode: str = "overwrite") -> None:
-    """Replace a table laid out by partition columns.
+def write_partitioned(df: DataFrame, path: str, partition_cols=("año", "mes"), mode: str = "errorifexists") -> None:
+    """Write a table laid out by partition columns.
 
     Rows are first rebalanced by the partition columns, so each (year, month) is written by
     a few tasks and the file count stays near the data size, not tasks x months.
-    Static overwrite: every earlier partition is removed, not just those written.
+    An existing table is kept (the write fails) unless the caller passes ``mode='overwrite'``,
+    which replaces it statically: every earlier partition is removed, not just those written.
     """
     cols = list(partition_cols)
     (df.hint("rebalance", *[F.col(c) for c in cols]).write.mode(mode).partitionBy(*cols).parquet(path))
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Replace an unpartitioned Parquet table (vector and array columns included)."""
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write an unpartitioned Parquet table (vector and array columns included); an existing
+    table is replaced only when the caller passes ``mode='overwrite'``."""
     df.write.mode(mode).parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Replace a CSV folder; every part file has a header line."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a CSV folder, a header line in every part; an existing folder is replaced only
+    when the caller passes ``mode='overwrite'``."""
     df.write.mode(mode).option("header", True).csv(path)
 
 
@@ -58,7 +61,7 @@ def register_table(spark: SparkSession, name: str, path: str, source: str = "par
 def save_clustered(df: DataFrame, name: str, buckets: int, bucket_cols, partition_cols=(), sort_cols=()) -> None:
     """Save a bucketed (clustered) copy as a catalog table, so joins and aggregates on the
     bucket columns read co-located data without a shuffle."""
-    w = df.write.mode("overwrite").format("parquet")
+    w = df.write.mode("errorifexists").format("parquet")
     if partition_cols:
         w = w.partitionBy(*partition_cols)
     w = w.bucketBy(buckets, *bucket_cols)

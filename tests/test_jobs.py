@@ -88,3 +88,17 @@ def test_command_line_etl_and_upsert(spark, small_dir, tmp_dir):
     assert out["valid_rows"] > 0
     state = cli.main(["upsert", "--raw", raw, "--raw-format", "parquet", "--state", os.path.join(tmp_dir, "s")])
     assert state["cases"] == lake.read_table(spark, small_dir, "case_reports").select("id_de_caso").distinct().count()
+
+
+def test_existing_output_is_kept_unless_overwrite_is_asked(spark, small_dir, tmp_dir):
+    import pytest
+
+    raw = _raw(spark, small_dir)
+    out = os.path.join(tmp_dir, "trusted")
+    jobs.etl_to_lake(raw, out, "2022-07-01T00:00:00")
+    with pytest.raises(Exception):
+        jobs.etl_to_lake(raw, out, "2022-07-02T00:00:00")
+    assert spark.read.parquet(out).select("proceso_etl_timestamp").distinct().count() == 1
+    jobs.etl_to_lake(raw, out, "2022-07-02T00:00:00", mode="overwrite")
+    stamps = [r[0] for r in spark.read.parquet(out).select("proceso_etl_timestamp").distinct().collect()]
+    assert [s.day for s in stamps] == [2]
