@@ -19,7 +19,10 @@ def _raw(spark: SparkSession, path: str, fmt: str):
     from caselake.sources import raw_zone
 
     if fmt == "json":
-        return raw_zone.read_raw_json(spark, path)
+        records, unreadable = raw_zone.read_raw_zone(spark, path)
+        for r in unreadable.collect():
+            print(f"unreadable raw file: {r['path']} ({r['bytes']} bytes)")
+        return records
     return spark.read.schema(RAW_CASE_SCHEMA).parquet(path)
 
 
