@@ -66,3 +66,18 @@ def column_profile(raw: DataFrame, columns: list[str] | None = None) -> DataFram
         F.count(value).alias("distinct_values"),
         F.max(F.char_length(value)).cast("int").alias("max_length"),
     )
+
+
+def duplicate_rows_by_file(raw: DataFrame, batch: str = "source_file") -> DataFrame:
+    """Per raw file: rows, distinct rows, and exact repeats (rows equal in every column,
+    NULLs equal), the copies an ingest can deliver inside one file.
+
+    Identical rows are counted together with a partial aggregate on all columns, so a row
+    repeated many times is combined on each partition before the shuffle.
+    """
+    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    return copies.groupBy(batch).agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
+    )

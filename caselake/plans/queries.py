@@ -181,6 +181,11 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.column_profile(_raw(spark, folder))
 
 
+def duplicate_rows_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact repeated rows inside each raw file."""
+    return profiling.duplicate_rows_by_file(_raw(spark, folder))
+
+
 # ---------------------------------------------------------------- case history
 
 def case_recurrence(spark: SparkSession, folder: str) -> DataFrame:

@@ -367,6 +367,12 @@ SELECT v.*, CAST(r.idx AS DOUBLE) AS estado_index,
 FROM v JOIN r ON v.estado = r.estado CROSS JOIN k"""
 
 
+DUPLICATE_ROWS_BY_FILE_SQL = f"""WITH c AS (SELECT {_RAW_COLUMNS}, count(*) AS n FROM case_reports GROUP BY ALL)
+SELECT source_file, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows,
+  (sum(n) - count(*))::BIGINT AS duplicate_rows
+FROM c GROUP BY source_file"""
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -416,4 +422,5 @@ def all_queries() -> dict[str, str]:
         "etl_to_lake": ETL_TO_LAKE_SQL,
         "combine_sources": COMBINE_SOURCES_SQL,
         "describe_and_encode": DESCRIBE_AND_ENCODE_SQL,
+        "duplicate_rows_by_file": DUPLICATE_ROWS_BY_FILE_SQL,
     }

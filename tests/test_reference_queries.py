@@ -48,6 +48,7 @@ LIBRARY_QUERIES = {
     "etl_to_lake": q.etl_to_lake,
     "combine_sources": q.combine_sources,
     "describe_and_encode": q.describe_and_encode,
+    "duplicate_rows_by_file": q.duplicate_rows_by_file,
 }
 
 
