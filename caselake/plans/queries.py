@@ -138,6 +138,15 @@ def notified_in_range(spark: SparkSession, folder: str, first=dt.date(2020, 7, 1
     return summaries.notified_in_range(spark.read.parquet(trusted_path), first, last)
 
 
+def reported_in_range(spark: SparkSession, folder: str, first=dt.date(2020, 7, 1),
+                      last=dt.date(2020, 7, 31)) -> DataFrame:
+    """Trusted cases reported in July 2020 (by default), reading only those months' partitions."""
+    trusted_path = work_dir(spark, "trusted")
+    jobs.etl_to_lake(_raw(spark, folder), trusted_path, QUERY_RUN_TS)
+    return summaries.reported_in_range(spark.read.parquet(trusted_path), first, last).select(
+        "id_de_caso", "fecha_reporte_web", "departamento_nom", "ciudad_municipio_nom", "edad", "estado")
+
+
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts from raw records to the combined table."""
     std = clean.standardize_cases(_raw(spark, folder), QUERY_RUN_TS)

@@ -373,6 +373,12 @@ SELECT source_file, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows,
 FROM c GROUP BY source_file"""
 
 
+REPORTED_IN_RANGE_SQL = f"""WITH {_STD}
+SELECT id_de_caso, p_report AS fecha_reporte_web, n_dep AS departamento_nom, n_city AS ciudad_municipio_nom,
+  p_age AS edad, n_status AS estado
+FROM valid WHERE CAST(p_report AS DATE) BETWEEN DATE '2020-07-01' AND DATE '2020-07-31'"""
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -423,4 +429,5 @@ def all_queries() -> dict[str, str]:
         "combine_sources": COMBINE_SOURCES_SQL,
         "describe_and_encode": DESCRIBE_AND_ENCODE_SQL,
         "duplicate_rows_by_file": DUPLICATE_ROWS_BY_FILE_SQL,
+        "reported_in_range": REPORTED_IN_RANGE_SQL,
     }

@@ -118,3 +118,14 @@ def test_sql_view_sort_and_preview(spark):
     assert [r.k for r in summaries.sort_desc(df, "v", "k").collect()] == ["b", "c", "a", None]
     assert clean.not_null_filter(df, "k").count() == 3
     assert summaries.row_count(df).first().rows == 4
+
+
+def test_report_range_prunes_partitions(spark, small_dir, tmp_dir):
+    from caselake.sources import lake
+
+    out = f"{tmp_dir}/trusted"
+    jobs.etl_to_lake(lake.read_table(spark, small_dir, "case_reports"), out, RUN_TS)
+    df = summaries.reported_in_range(spark.read.parquet(out), "2020-07-01", "2020-07-31")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(año" in plan
+    assert df.filter(F.month("fecha_reporte_web") != 7).count() == 0

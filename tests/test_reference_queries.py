@@ -49,6 +49,7 @@ LIBRARY_QUERIES = {
     "combine_sources": q.combine_sources,
     "describe_and_encode": q.describe_and_encode,
     "duplicate_rows_by_file": q.duplicate_rows_by_file,
+    "reported_in_range": q.reported_in_range,
 }
 
 
