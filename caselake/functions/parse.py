@@ -1,6 +1,6 @@
 """Parsing of the feed's date and number texts.
 
-The feed sends every field as text. The rules reproduce the results of the original
+The feed sends every field as text. The rules reproduce the results of Spark's legacy
 non-ANSI casts (bad text becomes NULL, fractions truncate) while staying correct with
 ANSI mode on, where a plain cast would throw.
 """
@@ -19,7 +19,7 @@ DATE_TEXT_PATTERN = (
     r"(?:Z|[+-][0-9]{1,2}(?::?[0-9]{2})?)?)?)?)?[\x00-\x20]*$"
 )
 
-# Integer text as the original integer cast read it: optional sign, digits, an optional
+# Integer text as the legacy (non-ANSI) integer cast read it: optional sign, digits, an optional
 # fraction that is cut off, outer control characters and spaces allowed.
 AGE_TEXT_PATTERN = r"^[\x00-\x20\x7f]*([+-]?)(?=[0-9.])([0-9]*)(?:\.[0-9]*)?[\x00-\x20\x7f]*$"
 
