@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from caselake.operators import clean, combine, ml, summaries
 from caselake.operators.history import BATCH, CASE, latest_rows, STATE_COLUMNS
 from caselake.schemas import DB_CASE_COLUMNS
-from caselake.session import use_utc
+from caselake.session import reliable_checkpoint, use_utc
 from caselake.sources import jdbc, lake, raw_zone
 
 
@@ -182,8 +182,8 @@ def ingest_audit(spark: SparkSession, attempts: DataFrame, raw_files: DataFrame,
     """Audit ingest calls and append success rows to the control log and failures to the
     error log. Returns the audit rows."""
     use_utc(spark)
-    audit = audit_calls(attempts, raw_files).withColumn(
-        "audit_run_ts", F.lit(fixed_run_ts(run_ts)).cast("timestamp")).checkpoint(eager=True)
+    audit = reliable_checkpoint(audit_calls(attempts, raw_files).withColumn(
+        "audit_run_ts", F.lit(fixed_run_ts(run_ts)).cast("timestamp")))
     log = log_dir.rstrip("/")
     audit.filter(F.col("status") == "success").select(
         "timestamp", "records_count", "source", "status", "filename", "audit_run_ts"

@@ -33,6 +33,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def reliable_checkpoint(df):
+    """Materialise a DataFrame in the checkpoint folder and cut its lineage, so later steps
+    (and retried tasks after a lost executor) read the saved rows, not a recomputation."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder for one run's outputs under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/caselake-work/{name}-{uuid.uuid4().hex[:12]}"
