@@ -18,6 +18,8 @@ def _raw(spark: SparkSession, path: str, fmt: str):
     from caselake.schemas import RAW_CASE_SCHEMA
     from caselake.sources import raw_zone
 
+    if fmt == "json-lines":
+        return raw_zone.read_raw_json(spark, path, layout="lines")
     if fmt == "json":
         records, unreadable = raw_zone.read_raw_zone(spark, path)
         for r in unreadable.collect():
@@ -45,7 +47,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     def raw_args(sp):
         sp.add_argument("--raw", required=True, help="raw zone folder")
-        sp.add_argument("--raw-format", choices=["json", "parquet"], default="json")
+        sp.add_argument("--raw-format", choices=["json", "json-lines", "parquet"], default="json",
+                        help="json: any layout, one task per file; json-lines: splittable line reader")
         sp.add_argument("--run-ts", default=None, help="load time, ISO 8601 (default: now)")
 
     def db_args(sp):
