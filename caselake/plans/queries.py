@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselake.functions import normalize_text
 from caselake.operators import approx, clean, combine, history, ml, profiling, summaries
 from caselake.plans import jobs
 from caselake.schemas import RAW_CASE_COLUMNS
