@@ -31,22 +31,43 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _plain_datetime_shape(c: Column) -> Column:
+    """Text shaped exactly like 'YYYY-MM-DD HH:MM:SS' (checked by position, no regex).
+
+    For such text the timestamp cast itself rejects any non-digit in the number positions,
+    so the cast alone gives the same result as the full pattern test followed by the cast.
+    """
+    def at(pos: int, ch: str) -> Column:
+        return F.substring(c, pos, 1) == ch
+
+    return ((F.length(c) == 19) & F.substring(c, 1, 1).between("0", "9") & at(5, "-") & at(8, "-")
+            & at(11, " ") & at(14, ":") & at(17, ":"))
+
+
 def parse_timestamp(c) -> Column:
     """Date text to a timestamp (session time zone, UTC in the jobs); anything else is NULL.
 
-    Impossible dates such as 2020-02-30 are NULL as well.
+    Impossible dates such as 2020-02-30 are NULL as well. The feed's usual
+    'YYYY-MM-DD HH:MM:SS' text takes a fast path that skips the pattern test.
     """
     c = _col(c)
-    return F.when(c.rlike(DATE_TEXT_PATTERN), F.try_to_timestamp(c))
+    return (F.when(_plain_datetime_shape(c), F.try_to_timestamp(c))
+            .when(c.rlike(DATE_TEXT_PATTERN), F.try_to_timestamp(c)))
 
 
 def parse_age(c) -> Column:
-    """Integer text to int: fractions truncate toward zero; junk and 32-bit overflow are NULL."""
+    """Integer text to int: fractions truncate toward zero; junk and 32-bit overflow are NULL.
+
+    Text of one to nine ASCII digits, the usual case, is cast directly (it cannot overflow);
+    everything else goes through the full pattern.
+    """
     c = _col(c)
+    plain = (F.length(c).between(1, 9)) & (F.translate(c, "0123456789", "") == "")
     digits = F.concat(
         F.regexp_extract(c, AGE_TEXT_PATTERN, 1), F.lit("0"), F.regexp_extract(c, AGE_TEXT_PATTERN, 2)
     )
-    return F.when(c.rlike(AGE_TEXT_PATTERN), digits.try_cast("int"))
+    return (F.when(plain, c.cast("int"))
+            .when(c.rlike(AGE_TEXT_PATTERN), digits.try_cast("int")))
 
 
 def parse_decimal(c) -> Column:
