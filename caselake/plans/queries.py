@@ -364,7 +364,7 @@ def approx_top_municipalities(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream_source(spark, folder):
     use_utc(spark)
-    return streaming.read_raw_stream(spark, f"{folder.rstrip('/')}/case_reports*.parquet")
+    return streaming.read_raw_stream(spark, f"{folder.rstrip('/')}/case_reports[.]parquet")
 
 
 def stream_daily_cases(spark: SparkSession, folder: str) -> DataFrame:
