@@ -19,6 +19,13 @@ DATE_TEXT_PATTERN = (
     r"(?:Z|[+-][0-9]{1,2}(?::?[0-9]{2})?)?)?)?)?[\x00-\x20]*$"
 )
 
+# A time written as H:MM directly followed by a zone offset, which the timestamp cast does not
+# read; seconds ':00' are inserted before the zone (groups: date and time, zone, trailing space).
+MINUTES_THEN_ZONE = (
+    r"^([\x00-\x20]*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T][0-9]{1,2}:[0-9]{1,2})"
+    r"(Z|[+-][0-9]{1,2}(?::?[0-9]{2})?)([\x00-\x20]*)$"
+)
+
 # Integer text as the legacy (non-ANSI) integer cast read it: optional sign, digits, an optional
 # fraction that is cut off, outer control characters and spaces allowed.
 AGE_TEXT_PATTERN = r"^[\x00-\x20\x7f]*([+-]?)(?=[0-9.])([0-9]*)(?:\.[0-9]*)?[\x00-\x20\x7f]*$"
@@ -51,8 +58,9 @@ def parse_timestamp(c) -> Column:
     'YYYY-MM-DD HH:MM:SS' text takes a fast path that skips the pattern test.
     """
     c = _col(c)
+    with_seconds = F.regexp_replace(c, MINUTES_THEN_ZONE, "$1:00$2$3")
     return (F.when(_plain_datetime_shape(c), F.try_to_timestamp(c))
-            .when(c.rlike(DATE_TEXT_PATTERN), F.try_to_timestamp(c)))
+            .when(c.rlike(DATE_TEXT_PATTERN), F.try_to_timestamp(with_seconds)))
 
 
 def parse_age(c) -> Column:

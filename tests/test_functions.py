@@ -22,6 +22,11 @@ DATES = [
     (" 2020-07-01 ", dt.datetime(2020, 7, 1)),
     ("2020", dt.datetime(2020, 1, 1)),
     ("2020-07-01T23:00:00-05:00", dt.datetime(2020, 7, 2, 4)),
+    ("2020-07-01T10:11Z", dt.datetime(2020, 7, 1, 10, 11)),
+    ("2020-07-01T10:11+01:00", dt.datetime(2020, 7, 1, 9, 11)),
+    ("2020-07-01 10:11:12+0100", dt.datetime(2020, 7, 1, 9, 11, 12)),
+    ("2020-07-01 10:11", dt.datetime(2020, 7, 1, 10, 11)),
+    ("2020-07-01T24:00:00", None),
     ("", None), ("  ", None), ("1/7/2020 0:00:00", None), ("2020-02-30", None), ("0000-00-00", None),
     ("sin fecha", None), ("N/A", None), ("10:00:00", None), ("20200-01-01", None), (None, None),
 ]
