@@ -1,7 +1,7 @@
 """Command-line entry point for the jobs, for ``spark-submit``.
 
-    spark-submit -m caselake.plans.cli etl --raw s3a://lake/raw --trusted s3a://lake/trusted/cases \\
-        --run-ts 2024-01-01T00:00:00
+    spark-submit --py-files caselake.zip caselake/plans/cli.py etl --raw s3a://lake/raw \\
+        --trusted s3a://lake/trusted/cases --run-ts 2024-01-01T00:00:00
 
 Every job takes its input and output locations and the run's load time as arguments.
 """
