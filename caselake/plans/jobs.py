@@ -74,7 +74,8 @@ def etl_to_lake_and_db(raw: DataFrame, trusted_path: str, url: str, table: str,
     before = jdbc.read_jdbc(spark, url, table, properties).count()
     rows = to_db_rows(spark.read.parquet(trusted_path))
     if idempotent:
-        appended = jdbc.append_new_rows(spark, url, table, properties, rows, connections)
+        appended = jdbc.append_new_rows(spark, url, table, properties, rows, connections,
+                                        narrow_by="fecha_reporte_web")
     else:
         jdbc.append_jdbc(rows, url, table, properties, connections)
         appended = report["valid_rows"]
