@@ -379,6 +379,64 @@ SELECT id_de_caso, p_report AS fecha_reporte_web, n_dep AS departamento_nom, n_c
 FROM valid WHERE CAST(p_report AS DATE) BETWEEN DATE '2020-07-01' AND DATE '2020-07-31'"""
 
 
+_AUDIT_FILES = r"""files AS (
+  SELECT path AS fpath,
+    coalesce(json_type(TRY_CAST(body AS JSON)) = 'ARRAY', false) AS is_array,
+    list_filter(regexp_split_to_array(body, '\r?\n'), lambda l: trim(l, ' ') <> '') AS lines, body
+  FROM raw_files),
+classified AS (
+  SELECT fpath,
+    CASE WHEN is_array THEN json_array_length(TRY_CAST(body AS JSON))
+         WHEN len(lines) > 0 AND list_bool_and(list_transform(lines, lambda l: json_valid(l))) THEN len(lines)
+    END AS n
+  FROM files),
+audit AS (
+  SELECT a.*, c.fpath, c.n,
+    coalesce(a.error IS NULL AND a.http_status = 200 AND c.fpath IS NOT NULL AND c.n IS NOT NULL, false) AS ok
+  FROM ingest_attempts a LEFT JOIN classified c ON a.landed_path = c.fpath),
+rows AS (
+  SELECT attempt_id, strftime(timezone('UTC', started_at), '%Y%m%d_%H%M%S') AS timestamp,
+    CASE WHEN ok THEN n END::BIGINT AS records_count, source,
+    CASE WHEN ok THEN 'success' ELSE 'error' END AS status, landed_path AS filename,
+    CASE WHEN ok THEN NULL WHEN error IS NOT NULL THEN error WHEN fpath IS NULL THEN 'file not found'
+         ELSE 'unreadable file' END AS error
+  FROM audit)"""
+
+INGEST_AUDIT_SQL = f"""WITH {_AUDIT_FILES} SELECT * FROM rows"""
+
+INGEST_ERRORS_SQL = f"""WITH {_AUDIT_FILES}
+SELECT attempt_id, timestamp, error, source FROM rows WHERE status = 'error'"""
+
+READ_PREDICTION_PARTS_SQL = r"""WITH split AS (
+  SELECT path, regexp_split_to_array(body, '\r?\n') AS lines FROM export_parts),
+numbered AS (
+  SELECT path, unnest(lines) AS line, unnest(range(1, len(lines) + 1)) AS pos FROM split),
+data AS (
+  SELECT path, line FROM numbered
+  WHERE pos > 1 AND regexp_full_match(line, '"((?:[^"]|"")*)",([^,"]*),([^,"]*)'))
+SELECT path AS file,
+  TRY_CAST(replace(regexp_extract(line, '^"((?:[^"]|"")*)",([^,"]*),([^,"]*)$', 1), '""', '"') AS DOUBLE[]) AS features,
+  TRY_CAST(regexp_extract(line, '^"((?:[^"]|"")*)",([^,"]*),([^,"]*)$', 2) AS INTEGER) AS recuperado_bin,
+  TRY_CAST(regexp_extract(line, '^"((?:[^"]|"")*)",([^,"]*),([^,"]*)$', 3) AS DOUBLE) AS prediction
+FROM data
+WHERE TRY_CAST(regexp_extract(line, '^"((?:[^"]|"")*)",([^,"]*),([^,"]*)$', 2) AS INTEGER) IS NOT NULL
+  AND TRY_CAST(regexp_extract(line, '^"((?:[^"]|"")*)",([^,"]*),([^,"]*)$', 3) AS DOUBLE) IS NOT NULL"""
+
+SCHEMA_BY_FILE_SQL = f"""WITH {_BODIES},
+records AS (
+  SELECT path, unnest(CAST(TRY_CAST(body AS JSON) AS JSON[])) AS r FROM classified WHERE layout = 'array'
+  UNION ALL
+  SELECT path, unnest(lines)::JSON AS r FROM classified WHERE layout = 'lines'),
+per_file AS (
+  SELECT path, count(*)::BIGINT AS records, list_sort(list_distinct(flatten(list(json_keys(r))))) AS fields
+  FROM records GROUP BY path)
+SELECT path, records, fields,
+  list_sort(list_filter(['edad', 'estado', 'fecha_de_notificaci_n', 'fecha_diagnostico', 'fecha_muerte',
+                         'fecha_recuperado', 'fecha_reporte_web', 'ciudad_municipio_nom', 'departamento_nom'],
+                        lambda f: NOT list_contains(fields, f))) AS missing
+FROM per_file"""
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -430,4 +488,8 @@ def all_queries() -> dict[str, str]:
         "describe_and_encode": DESCRIBE_AND_ENCODE_SQL,
         "duplicate_rows_by_file": DUPLICATE_ROWS_BY_FILE_SQL,
         "reported_in_range": REPORTED_IN_RANGE_SQL,
+        "ingest_audit": INGEST_AUDIT_SQL,
+        "ingest_errors": INGEST_ERRORS_SQL,
+        "read_prediction_parts": READ_PREDICTION_PARTS_SQL,
+        "schema_by_file": SCHEMA_BY_FILE_SQL,
     }
