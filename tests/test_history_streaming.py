@@ -89,3 +89,30 @@ def test_manifest_stream_exactly_once_across_restarts(spark, tmp_dir):
     assert log.count() == 5 and log.select("filename").distinct().count() == 5
     want = raw_zone.ingest_manifest(raw_zone.read_bodies(spark, zone), "feed")
     assert bag(log.collect()) == bag(want.collect())
+
+
+def test_weekly_stream_drops_rows_for_closed_weeks(spark, tmp_dir):
+    from caselake.schemas import RAW_CASE_SCHEMA
+
+    def batch(rows, name):
+        # Records made up for the test: one department, ages valid, report dates chosen
+        # around the lateness allowance.
+        recs = [{**{c: None for c in RAW_CASE_COLUMNS}, "id_de_caso": str(i), "fecha_reporte_web": d,
+                 "edad": "30", "departamento_nom": "alto", "source_file": name} for i, d in rows]
+        spark.createDataFrame([tuple(r[c] for c in RAW_CASE_COLUMNS) for r in recs], RAW_CASE_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(src)
+
+    src = os.path.join(tmp_dir, "weekly_stream")
+    base = work_dir(spark, "test_weekly_late")
+    batch([(1, "2020-08-03 00:00:00"), (2, "2020-08-04 00:00:00"), (3, "2020-09-01 00:00:00")], "a")
+    streaming.weekly_cases_watermarked(streaming.read_raw_stream(spark, src), f"{base}/sink", f"{base}/ckpt",
+                                       lateness="14 days")
+    # The watermark is now 2020-08-18: the week of 3 August is closed and emitted.
+    batch([(4, "2020-08-05 00:00:00"), (5, "2020-08-26 00:00:00"), (6, "2020-10-01 00:00:00")], "b")
+    streaming.weekly_cases_watermarked(streaming.read_raw_stream(spark, src), f"{base}/sink", f"{base}/ckpt",
+                                       lateness="14 days")
+    out = {(str(r.week_start), r.cases) for r in spark.read.parquet(f"{base}/sink").collect()}
+    assert ("2020-08-03", 2) in out            # closed before the late row came; the late row is dropped
+    assert ("2020-08-24", 1) in out            # on time in the second batch, closed by its watermark
+    assert ("2020-08-31", 1) in out
+    assert not any(w == "2020-09-28" for w, _ in out)   # still open: newer than the watermark
