@@ -56,6 +56,7 @@ def test_require_rows(spark):
 
 
 def test_city_columns_on_union(spark):
+    # City names and codes made up for the test.
     both = spark.createDataFrame([("A", "05001")], "ciudad_municipio_nom string, ciudad_municipio string")
     right = spark.createDataFrame([("B", 1)], "ciudad_municipio_nom string, x int")
     out = combine.combine_sources(both, right)
@@ -79,6 +80,7 @@ def test_union_casts_text_conflicts(spark):
 
 
 def test_status_summaries_null_group_and_order(spark):
+    # Statuses and ages made up for the test.
     df = spark.createDataFrame(
         [("Leve", "45.5"), ("Leve", " 33"), ("LEVE", "x"), (None, "10"), ("Grave", None), ("Grave", "desconocido")],
         "estado string, edad string")
