@@ -273,7 +273,8 @@ def merge_case_state(state: DataFrame, batch_rows: DataFrame) -> DataFrame:
 def upsert_case_state(spark: SparkSession, state_dir: str, batch_rows: DataFrame) -> DataFrame:
     """Merge one or more raw batches into the state table at ``state_dir``; restart-safe.
 
-    Batches already merged are skipped, so repeating a run changes nothing. Each merge writes
+    A batch is merged whole: rows of a batch already merged are skipped, so repeating a run
+    changes nothing, and a batch must not be split across runs. Each merge writes
     a new version folder and commits it with a marker written last; a run stopped before
     the marker leaves the previous version current.
     """
