@@ -206,9 +206,16 @@ def latest_case_state(spark: SparkSession, folder: str) -> DataFrame:
     return history.latest_case_state(_raw(spark, folder))
 
 
-def upsert_case_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge every raw batch into a keyed current-state table and return the table."""
-    return jobs.upsert_case_state(spark, work_dir(spark, "case_state"), _raw(spark, folder))
+def upsert_case_state(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+    """Merge the raw batches into a keyed current-state table in landing order, over
+    successive runs (each merging the next batches by name), and return the final table."""
+    raw = _raw(spark, folder)
+    state_dir = work_dir(spark, "case_state")
+    names = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    per_run = max(1, -(-len(names) // runs))
+    for i in range(0, len(names), per_run):
+        jobs.upsert_case_state(spark, state_dir, raw.filter(F.col("source_file").isin(names[i:i + per_run])))
+    return jobs.read_case_state(spark, state_dir)
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
