@@ -102,3 +102,38 @@ def test_existing_output_is_kept_unless_overwrite_is_asked(spark, small_dir, tmp
     jobs.etl_to_lake(raw, out, "2022-07-02T00:00:00", mode="overwrite")
     stamps = [r[0] for r in spark.read.parquet(out).select("proceso_etl_timestamp").distinct().collect()]
     assert [s.day for s in stamps] == [2]
+
+
+def test_command_line_analysis_prediction_and_audit(spark, small_dir, tmp_dir):
+    import uuid
+
+    import pytest
+
+    from caselake.plans import cli
+
+    raw = os.path.join(small_dir, "case_reports.parquet")
+    trusted = os.path.join(tmp_dir, "t")
+    cli.main(["etl", "--raw", raw, "--raw-format", "parquet", "--trusted", trusted, "--run-ts", "2022-07-01T00:00:00"])
+    url = f"jdbc:derby:memory:cli{uuid.uuid4().hex[:8]};create=true"
+    lake.read_table(spark, small_dir, "simulated_cases").write.jdbc(
+        url, "simulated", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    combined = os.path.join(tmp_dir, "c")
+    cli.main(["combine", "--url", url, "--table", "simulated", "--driver", "org.apache.derby.jdbc.EmbeddedDriver",
+              "--trusted", trusted, "--combined", combined])
+    outs = cli.main(["analyze", "--combined", combined, "--output", os.path.join(tmp_dir, "refined")])
+    assert spark.read.parquet(outs["cases_by_state"]).count() > 0
+    preds = os.path.join(tmp_dir, "p")
+    assert 0 <= cli.main(["predict", "--trusted", trusted, "--output", preds])["auc"] <= 1
+    with pytest.raises(Exception):
+        cli.main(["predict", "--trusted", trusted, "--output", preds])
+    cli.main(["--overwrite", "predict", "--trusted", trusted, "--output", preds])
+    zone = os.path.join(tmp_dir, "zone")
+    os.makedirs(os.path.join(zone, "raw"))
+    for r in lake.read_table(spark, small_dir, "raw_files").collect():
+        with open(os.path.join(zone, r.path), "w") as fh:
+            fh.write(r.body)
+    attempts = os.path.join(small_dir, "ingest_attempts.parquet")
+    cli.main(["audit", "--attempts", attempts, "--raw", zone, "--logs", os.path.join(tmp_dir, "logs")])
+    n_ok = spark.read.parquet(os.path.join(tmp_dir, "logs", "control_log")).count()
+    n_err = spark.read.parquet(os.path.join(tmp_dir, "logs", "error_log")).count()
+    assert n_ok + n_err == spark.read.parquet(attempts).count()
