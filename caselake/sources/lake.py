@@ -58,10 +58,14 @@ def register_table(spark: SparkSession, name: str, path: str, source: str = "par
     return spark.table(name)
 
 
-def save_clustered(df: DataFrame, name: str, buckets: int, bucket_cols, partition_cols=(), sort_cols=()) -> None:
+def save_clustered(df: DataFrame, name: str, buckets: int, bucket_cols, partition_cols=(), sort_cols=(),
+                   path: str | None = None) -> None:
     """Save a bucketed (clustered) copy as a catalog table, so joins and aggregates on the
-    bucket columns read co-located data without a shuffle."""
+    bucket columns read co-located data without a shuffle. With ``path`` the table's files
+    live there (an external table); an existing table of that name is kept (the save fails)."""
     w = df.write.mode("errorifexists").format("parquet")
+    if path:
+        w = w.option("path", path)
     if partition_cols:
         w = w.partitionBy(*partition_cols)
     w = w.bucketBy(buckets, *bucket_cols)
