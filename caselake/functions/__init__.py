@@ -8,11 +8,10 @@ from caselake.functions.parse import (
     parse_age,
     parse_decimal,
     parse_timestamp,
-    utc_day_start,
 )
 from caselake.functions.text import binary_label, fill_category, is_blank, normalize_text
 
 __all__ = [
     "AGE_TEXT_PATTERN", "DATE_TEXT_PATTERN", "audit_stamp", "date_parts", "parse_age", "parse_decimal", "parse_timestamp",
-    "utc_day_start", "binary_label", "fill_category", "is_blank", "normalize_text",
+    "binary_label", "fill_category", "is_blank", "normalize_text",
 ]

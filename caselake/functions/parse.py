@@ -86,11 +86,6 @@ def parse_decimal(c) -> Column:
     )
 
 
-def utc_day_start(day) -> Column:
-    """Midnight starting a calendar day, as a timestamp (UTC in the jobs)."""
-    return F.to_timestamp(F.lit(str(day)) if not isinstance(day, Column) else day)
-
-
 def date_parts(ts) -> dict:
     """Year, month and day of a timestamp, as int columns keyed by their default names."""
     ts = _col(ts)

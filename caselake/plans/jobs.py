@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from caselake.operators import clean, combine, ml, summaries
 from caselake.operators.history import BATCH, CASE, latest_rows, STATE_COLUMNS
-from caselake.schemas import DB_CASE_COLUMNS
+from caselake.schemas import DB_CASE_COLUMNS, PREDICTION_COLUMNS
 from caselake.session import reliable_checkpoint, use_utc
 from caselake.sources import jdbc, lake, raw_zone
 
@@ -139,7 +139,7 @@ def predict_outcome(spark: SparkSession, trusted_path: str, output_path: str, ru
             for r in mapping.orderBy("feature", "index").collect():
                 print(f"{r['feature']}: {r['label']} -> {r['index']}")
             print(f"Test ROC AUC: {auc}")
-        lake.write_csv(scored.select("features_json", ml.LABEL, "prediction"), output_path, mode)
+        lake.write_csv(scored.select(*PREDICTION_COLUMNS), output_path, mode)
     finally:
         scored.unpersist()
     return {"auc": auc, "model": model, "predictions_path": output_path,
