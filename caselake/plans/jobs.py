@@ -99,14 +99,21 @@ def status_summaries(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def describe_and_encode(spark: SparkSession, combined_path: str, output_path: str,
                         mode: str = "errorifexists") -> dict:
-    """Write ``cases_by_state``, ``avg_age_by_state`` and the one-hot ``transformed_data``."""
-    combined = spark.read.parquet(combined_path)
-    by_count, by_age = status_summaries(combined)
-    out = output_path.rstrip("/")
-    lake.write_parquet(by_count, f"{out}/cases_by_state", mode)
-    lake.write_parquet(by_age, f"{out}/avg_age_by_state", mode)
-    encodable = combined.filter(F.col("estado").isNotNull() & (F.col("estado") != ""))
-    lake.write_parquet(ml.one_hot(encodable, "estado"), f"{out}/transformed_data", mode)
+    """Write ``cases_by_state``, ``avg_age_by_state`` and the one-hot ``transformed_data``.
+
+    The combined table feeds four passes (two summaries, the indexer fit and the encoding),
+    so it is persisted for the job and released at the end.
+    """
+    combined = spark.read.parquet(combined_path).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        by_count, by_age = status_summaries(combined)
+        out = output_path.rstrip("/")
+        lake.write_parquet(by_count, f"{out}/cases_by_state", mode)
+        lake.write_parquet(by_age, f"{out}/avg_age_by_state", mode)
+        encodable = combined.filter(F.col("estado").isNotNull() & (F.col("estado") != ""))
+        lake.write_parquet(ml.one_hot(encodable, "estado"), f"{out}/transformed_data", mode)
+    finally:
+        combined.unpersist()
     return {name: f"{out}/{name}" for name in ("cases_by_state", "avg_age_by_state", "transformed_data")}
 
 
