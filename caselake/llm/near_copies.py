@@ -3,12 +3,14 @@
 1. Each document becomes the set of its five-word shingles. Documents with equal sets form a
    class, and one of each class goes on.
 2. Min-hash keys bring candidates together. A pair at the threshold shares at least one of its
-   32 keys with a probability of 1 - 1e-10, more similar pairs almost surely.
+   40 keys with a probability of 1 - 1e-7, more similar pairs almost surely. Documents that
+   only have a passage in common rarely share one.
 3. Candidates meet in blocks, where a T-occurrence search finds every pair with the required
    overlap: a heap merges the short inverted lists of the query's shingles, and only documents
    that occur often enough there are looked up in the long lists by binary search (DivideSkip).
 4. Only components are asked for, so a group of candidates is first compared with its smallest
-   member. Then only members in different components are compared with each other.
+   member. Then those that are not yet in the component of most of their group are searched for
+   among all of them. Pairs never become rows, and known connections are not looked up again.
 """
 
 from __future__ import annotations
@@ -30,13 +32,13 @@ from caselake.llm.tables import saved
 WORDS = 5
 #: Two documents link when 100 * intersection >= PERCENT * union.
 PERCENT = 80
-BANDS, HASHES_PER_BAND = 32, 3
+BANDS, HASHES_PER_BAND = 40, 5
 BLOCK_CHARS = 1 << 20
 REMEMBERED_WORDS = 1 << 20
 #: Shingles in a block of candidates, about, which bounds a task's memory.
-BLOCK_SHINGLES = 2_000_000
-#: Partners of one document after which it is sent to another block too.
-PARTNERS_PER_BLOCK = 1000
+BLOCK_SHINGLES = 500_000
+#: Documents of one group after which it is dealt to several blocks.
+GROUP_ROWS = 2000
 #: Weighs merging a list against searching it (mu of DivideSkip).
 SEARCH_COST = 0.0085
 
@@ -99,75 +101,69 @@ class ShingleIndex:
     """Inverted lists over a block of documents, each a range of ``postings``."""
 
     def __init__(self, sets: list[np.ndarray]):
-        self.sizes = [len(s) for s in sets]
+        self.sizes = np.array([len(s) for s in sets])
         shingles = np.concatenate(sets)
         order = np.argsort(shingles, kind="stable")
         self.postings = np.repeat(np.arange(len(sets)), self.sizes)[order]
-        self.shingles, starts = np.unique(shingles[order], return_index=True)
+        self.shingles, starts, lists = np.unique(shingles[order], return_index=True, return_inverse=True)
         self.starts = np.append(starts, len(shingles))
+        # List and document as one number: sorted, so any list can be searched for any document.
+        self.places = lists * len(sets) + self.postings
 
-    def _occurrences(self, document: int, starts: np.ndarray, ends: np.ndarray) -> int:
-        """In how many of the long lists the document is, by binary search in all of them."""
-        low, high = starts.copy(), ends.copy()
-        while (open_ := low < high).any():
-            middle = (low + high) // 2
-            less = open_ & (self.postings[np.minimum(middle, len(self.postings) - 1)] < document)
-            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
-        inside = low < ends
-        return int((self.postings[low[inside]] == document).sum())
-
-    def search(self, query: np.ndarray) -> Iterator[int]:
-        """Documents whose overlap with ``query`` reaches the required similarity."""
+    def search(self, query: np.ndarray, wanted: np.ndarray) -> Iterator[int]:
+        """Documents, of those ``wanted``, whose overlap with ``query`` reaches the similarity."""
         needed = -(-PERCENT * len(query) // 100)
-        at = np.searchsorted(self.shingles, query)
-        at = at[at < len(self.shingles)] if len(at) and at[-1] >= len(self.shingles) else at
-        at = at[self.shingles[at] == query[: len(at)]]
-        if not len(query) or len(at) < needed:
+        lists = np.searchsorted(self.shingles, query)
+        lists = lists[lists < len(self.shingles)]
+        lists = lists[self.shingles[lists] == query[: len(lists)]]
+        if not len(lists) or len(lists) < needed:
             return
-        starts, ends = self.starts[at], self.starts[at + 1]
-        order = np.argsort(starts - ends, kind="stable")
-        starts, ends = starts[order], ends[order]
-        long = min(needed - 1, int(needed / (SEARCH_COST * log2(ends[0] - starts[0] + 1) + 1)))
-        short = [self.postings[a:b].tolist() for a, b in zip(starts[long:], ends[long:])]
-        for document, group in groupby(merge(*short)):
-            overlap = sum(1 for _ in group)
-            if overlap >= needed - long:
-                overlap += self._occurrences(document, starts[:long], ends[:long])
-                if 100 * overlap >= PERCENT * (len(query) + self.sizes[document] - overlap):
-                    yield document
+        lengths = self.starts[lists + 1] - self.starts[lists]
+        lists = lists[np.argsort(-lengths, kind="stable")]
+        long = min(needed - 1, int(needed / (SEARCH_COST * log2(lengths.max() + 1) + 1)))
+        short = [self.postings[self.starts[i] : self.starts[i + 1]].tolist() for i in lists[long:]]
+        counts = ((document, sum(1 for _ in group)) for document, group in groupby(merge(*short)))
+        often = np.array([x for x in counts if x[1] >= needed - long and wanted[x[0]]], np.int64).reshape(-1, 2)
+        documents, overlap = often.T
+        if long:
+            sought = lists[:long, None] * len(self.sizes) + documents
+            at = np.minimum(np.searchsorted(self.places, sought), len(self.places) - 1)
+            overlap = overlap + (self.places[at] == sought).sum(axis=0)
+        yield from documents[100 * overlap >= PERCENT * (len(query) + self.sizes[documents] - overlap)].tolist()
 
 
 def _search_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links between the block's queries and its other documents."""
+    """Links from the block's asking documents, as many as it takes to connect components."""
     rows = rows.sort_values("id", ignore_index=True)
+    ids, found = rows["id"].to_numpy(), []
     sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
-    partners = np.flatnonzero(rows["partner"])
-    index, ids = ShingleIndex([sets[i] for i in partners]), rows["id"].to_numpy()
-    found = [(ids[q], ids[partners[d]]) for q in np.flatnonzero(rows["query"]) for d in index.search(sets[q])]
-    return pd.DataFrame([x for x in found if x[0] != x[1]], columns=["a", "b"]).astype("int64")
-
-
-def find_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) among candidate ``pairs`` (a, b, size: shingles of both), by search in blocks.
-
-    ``sets`` has the shingles of each id. All partners of a document meet it in one block,
-    unless there are so many that they are dealt to several.
+    sought = np.flatnonzero(rows["sought"])
+    index, roots = ShingleIndex([sets[i] for i in sought]), np.arange(len(rows))
+    for query in np.flatnonzero(rows["asks"]):
+        for document in index.search(sets[query], roots[sought] != roots[query]):
+            other = sought[document]
+            if roots[other] != roots[query]:
+                roots[roots == roots[other]] = roots[query]
+                found.append((ids[query], ids[other]))
+    return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+
+
+def find_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect each asking document of a group with all similar ones in it.
+
+    ``groups`` has (group, id, asks, n) and ``sets`` the shingles of each id. A large group is
+    dealt to several blocks, and those who ask go to each of them.
     """
-    held = pairs.groupBy("a").agg(F.count("*").alias("partners"))
-    blocks = int((pairs.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES) + 1
-    part = F.pmod(F.xxhash64("b"), F.ceil(F.col("partners") / PARTNERS_PER_BLOCK))
-    placed = pairs.join(held, "a").withColumn("block", F.pmod(F.xxhash64("a", part), F.lit(blocks)))
-    yes, no = F.lit(True), F.lit(False)
-    asked = placed.select("block", F.col("a").alias("id"), yes.alias("query"), no.alias("partner"))
-    sought = placed.select("block", F.col("b").alias("id"), no.alias("query"), yes.alias("partner"))
-    roles = asked.unionByName(sought).groupBy("block", "id").agg(F.max("query").alias("query"), F.max("partner").alias("partner"))
+    groups = saved(groups, "search-groups")
+    parts = groups.groupBy("group").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts"))
+    blocks = int((groups.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES) + 1
+    dealt = groups.join(saved(parts, "group-parts"), "group").withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    to = F.when(F.col("asks"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))
+    dealt = dealt.withColumn("part", F.explode(to)).withColumn("block", F.pmod(F.xxhash64("group", "part"), F.lit(blocks)))
+    roles = dealt.groupBy("block", "id").agg(F.max("asks").alias("asks"), F.max(F.col("part") == F.col("own")).alias("sought"))
     return saved(roles.join(sets, "id").groupBy("block").applyInPandas(_search_block, "a long, b long"), "links")
 
 
-def _similar_size(a: str, b: str):
-    return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
-
-
 def near_copy_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, n_shingles, component_id.
 
@@ -198,23 +194,19 @@ def near_copy_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
     involved = members.select("id").distinct()
     sets = saved(rows.join(involved, "id", "left_semi").select("id", shingles("text").alias("shingles")).dropDuplicates(["id"]), "shingle-sets")
 
-    size = (F.col("n") + F.col("head_n")).alias("size")
-    first = members.where((F.col("id") != F.col("head")) & _similar_size("n", "head_n"))
-    first = saved(first.select(F.col("head").alias("a"), F.col("id").alias("b"), size).distinct(), "first-pairs")
-    links = find_links(first, sets)
+    similar_size = 100 * F.least("n", "head_n") >= PERCENT * F.greatest("n", "head_n")
+    near = members.where((F.col("id") != F.col("head")) & similar_size)
+    near = near.select(F.col("head").alias("group"), "id", F.lit(False).alias("asks"), "n").distinct()
+    heads = near.select("group").distinct().join(classes, F.col("group") == F.col("id")).select("group", "id", F.lit(True), "n")
+    links = find_links(near.union(heads), sets)
     merged = connected_components(links)
 
-    # Members that are not yet in the component that most of their group belongs to.
     members = members.join(merged, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
     shares = members.groupBy("key", "component").agg(F.count("*").alias("held"))
-    largest = shares.groupBy("key").agg(F.max_by("component", "held").alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    open_groups = saved(members.join(largest.select("key", "largest"), "key"), "open-groups")
-    odd = open_groups.where("component != largest").select("key", F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("of_a"))
-    second = odd.join(open_groups, "key").where((F.col("of_a") != F.col("component")) & _similar_size("a_n", "n"))
-    second = second.select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b"), (F.col("a_n") + F.col("n")).alias("size"))
-    tested = first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    second = saved(second.distinct().join(tested, ["a", "b"], "left_anti"), "second-pairs")
-    links = links.unionByName(find_links(second, sets))
+    most = F.max_by("component", F.struct("held", "component")).alias("group")
+    largest = saved(shares.groupBy("key").agg(most, F.count("*").alias("parts")).where("parts > 1").select("key", "group"), "open-groups")
+    rest = members.join(largest, "key").select("group", "id", (F.col("component") != F.col("group")).alias("asks"), "n")
+    links = links.unionByName(find_links(rest.distinct(), sets))
 
     components = connected_components(links)
     labels = classes.join(components, "id", "left").select("class", F.coalesce("component", "id").alias("component"))

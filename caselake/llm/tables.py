@@ -21,6 +21,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_small(df: DataFrame, name: str, rows: int) -> DataFrame:
+    """As ``saved``, for narrow tables of about ``rows`` rows: one file for each million."""
+    return saved(df.coalesce(rows // 1_000_000 + 1), name)
+
+
 def small_side(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast if a count proves it small, else unchanged.
 
