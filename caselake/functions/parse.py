@@ -41,14 +41,13 @@ def _col(c) -> Column:
 def _plain_datetime_shape(c: Column) -> Column:
     """Text shaped exactly like 'YYYY-MM-DD HH:MM:SS' (checked by position, no regex).
 
-    For such text the timestamp cast itself rejects any non-digit in the number positions,
-    so the cast alone gives the same result as the full pattern test followed by the cast.
+    Every other position must hold a digit, so such text always passes the full pattern too.
     """
     def at(pos: int, ch: str) -> Column:
         return F.substring(c, pos, 1) == ch
 
-    return ((F.length(c) == 19) & F.substring(c, 1, 1).between("0", "9") & at(5, "-") & at(8, "-")
-            & at(11, " ") & at(14, ":") & at(17, ":"))
+    return ((F.length(c) == 19) & at(5, "-") & at(8, "-") & at(11, " ") & at(14, ":") & at(17, ":")
+            & (F.translate(c, "0123456789", "") == "-- ::"))
 
 
 def parse_timestamp(c) -> Column:

@@ -17,10 +17,11 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caselake.operators import clean, combine, ml, summaries
-from caselake.operators.history import BATCH, CASE, latest_rows, STATE_COLUMNS
-from caselake.schemas import DB_CASE_COLUMNS, PREDICTION_COLUMNS
+from caselake.operators.history import BATCH, CASE, STATE_COLUMNS
+from caselake.schemas import DB_CASE_COLUMNS, MISSING_STATUS, PREDICTION_COLUMNS, RAW_CASE_SCHEMA
 from caselake.session import reliable_checkpoint, use_utc
 from caselake.sources import jdbc, lake, raw_zone
 
@@ -98,22 +99,19 @@ def status_summaries(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def describe_and_encode(spark: SparkSession, combined_path: str, output_path: str,
-                        mode: str = "errorifexists") -> dict:
+                        mode: str = "errorifexists", missing_status: str = MISSING_STATUS) -> dict:
     """Write ``cases_by_state``, ``avg_age_by_state`` and the one-hot ``transformed_data``.
 
-    The combined table feeds four passes (two summaries, the indexer fit and the encoding),
-    so it is persisted for the job and released at the end.
+    Every combined row is encoded: a NULL or empty status becomes ``missing_status`` there, the
+    text that the trusted table uses too. Each pass reads only the columns that it needs.
     """
-    combined = spark.read.parquet(combined_path).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        by_count, by_age = status_summaries(combined)
-        out = output_path.rstrip("/")
-        lake.write_parquet(by_count, f"{out}/cases_by_state", mode)
-        lake.write_parquet(by_age, f"{out}/avg_age_by_state", mode)
-        encodable = combined.filter(F.col("estado").isNotNull() & (F.col("estado") != ""))
-        lake.write_parquet(ml.one_hot(encodable, "estado"), f"{out}/transformed_data", mode)
-    finally:
-        combined.unpersist()
+    combined = spark.read.parquet(combined_path)
+    by_count, by_age = status_summaries(combined)
+    out = output_path.rstrip("/")
+    lake.write_parquet(by_count, f"{out}/cases_by_state", mode)
+    lake.write_parquet(by_age, f"{out}/avg_age_by_state", mode)
+    status = F.coalesce(F.nullif("estado", F.lit("")), F.lit(missing_status))
+    lake.write_parquet(ml.one_hot(combined.withColumn("estado", status), "estado"), f"{out}/transformed_data", mode)
     return {name: f"{out}/{name}" for name in ("cases_by_state", "avg_age_by_state", "transformed_data")}
 
 
@@ -163,8 +161,8 @@ def audit_calls(attempts: DataFrame, raw_files: DataFrame) -> DataFrame:
     """One audit row per ingest call: a control record when the call landed a readable file,
     an error record otherwise ('file not found', 'unreadable file' or the call's error).
     """
-    files = raw_zone.classify_bodies(raw_files.select("path", "body"), line_values="any") \
-        .select(F.col("path").alias("_path"), "layout", F.size("records").alias("n_records"))
+    files = raw_zone.count_records(raw_files.select("path", "body")) \
+        .select(F.col("path").alias("_path"), "layout", "n_records")
     a = attempts.join(files, attempts["landed_path"] == files["_path"], "left")
     found = F.col("_path").isNotNull()
     readable = F.col("layout").isNotNull()
@@ -204,8 +202,12 @@ def ingest_audit(spark: SparkSession, attempts: DataFrame, raw_files: DataFrame,
 
 # ---------------------------------------------------------------- current-state table
 
-STATE_SCHEMA = ("id_de_caso string, source_file string, fecha_reporte_web string, estado string, "
-                "recuperado string, fecha_recuperado string, fecha_muerte string, versions bigint")
+def _state_schema() -> T.StructType:
+    """Case id, the whole winning raw row, and a hash of each batch that delivered the case."""
+    row = T.StructType([T.StructField(BATCH, T.StringType())] + [f for f in RAW_CASE_SCHEMA if f.name != BATCH])
+    return T.StructType([T.StructField(CASE, T.StringType()), T.StructField("row", row),
+                         T.StructField("batches", T.ArrayType(T.LongType()))])
+
 
 _COMMIT = "_COMMITTED"
 
@@ -242,12 +244,18 @@ def _write_marker(spark: SparkSession, folder: str) -> None:
     mark.getFileSystem(conf).create(mark, False).close()
 
 
-def read_case_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current-state table as of the latest committed merge."""
+def _stored_state(spark: SparkSession, state_dir: str) -> DataFrame:
     current = _committed_version(spark, state_dir)
     if current is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{current}/state")
+        return spark.createDataFrame([], _state_schema())
+    return spark.read.schema(_state_schema()).parquet(f"{current}/state")
+
+
+def read_case_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current-state table as of the latest committed merge."""
+    return _stored_state(spark, state_dir).select(
+        CASE, *[F.col("row").getField(c).alias(c) for c in [BATCH] + STATE_COLUMNS],
+        F.size("batches").cast("bigint").alias("versions"))
 
 
 def merged_batches(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -258,43 +266,32 @@ def merged_batches(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.schema("source_file string").parquet(f"{current}/batches")
 
 
-def merge_case_state(state: DataFrame, batch_rows: DataFrame) -> DataFrame:
-    """Merge raw batch rows into a current-state table keyed by case id.
+def merge_case_state(state: DataFrame, raw: DataFrame) -> DataFrame:
+    """Merge raw rows into the stored state of each case.
 
-    Per case the row of the latest batch wins (ties inside a batch broken by comparing the
-    columns in table order); ``versions`` adds the number of merged batches holding the case.
+    The greatest row wins: that of the latest batch, and within a batch the one whose columns,
+    compared in table order, are greatest. The batches of a case are kept as a set. So rows may
+    come in any order, in any number of pieces and repeatedly, and give the same state.
     """
-    new = latest_rows(batch_rows).select(
-        CASE, F.col("row").getField(BATCH).alias("n_" + BATCH),
-        *[F.col("row").getField(c).alias("n_" + c) for c in STATE_COLUMNS],
-        F.col("versions").alias("n_versions"))
-    j = state.join(new, CASE, "full_outer")
-    take_new = F.col("n_" + BATCH).isNotNull() & (
-        F.col(BATCH).isNull() | (F.col("n_" + BATCH) >= F.col(BATCH)))
-    cols = [CASE] + [F.when(take_new, F.col("n_" + c)).otherwise(F.col(c)).alias(c)
-                     for c in [BATCH] + STATE_COLUMNS]
-    versions = (F.coalesce(F.col("versions"), F.lit(0)) + F.coalesce(F.col("n_versions"), F.lit(0)))
-    return j.select(*cols, versions.cast("bigint").alias("versions"))
+    order = [BATCH] + [f.name for f in RAW_CASE_SCHEMA if f.name != BATCH]
+    new = raw.groupBy(CASE).agg(F.max(F.struct(*order)).alias("row"),
+                                F.collect_set(F.xxhash64(BATCH)).alias("batches"))
+    batches = F.array_distinct(F.flatten(F.collect_list("batches")))
+    return state.unionByName(new).groupBy(CASE).agg(F.max("row").alias("row"), batches.alias("batches"))
 
 
 def upsert_case_state(spark: SparkSession, state_dir: str, batch_rows: DataFrame) -> DataFrame:
-    """Merge one or more raw batches into the state table at ``state_dir``; restart-safe.
+    """Merge raw rows, whole batches or pieces of them, into the table at ``state_dir``.
 
-    A batch is merged whole: rows of a batch already merged are skipped, so repeating a run
-    changes nothing, and a batch must not be split across runs. Each merge writes
-    a new version folder and commits it with a marker written last; a run stopped before
-    the marker leaves the previous version current.
+    Repeating a run changes nothing. Each merge writes a new version folder and commits it with
+    a marker written last; a run stopped before the marker leaves the previous version current.
+    There must be one writer at a time: of two merges at once, one would be lost.
     """
-    done = merged_batches(spark, state_dir)
-    todo = batch_rows.join(done, BATCH, "left_anti")
-    todo_names = todo.select(BATCH).distinct()
-    if todo_names.isEmpty():
-        return read_case_state(spark, state_dir)
-    state = read_case_state(spark, state_dir)
+    names = batch_rows.select(BATCH).distinct()
     current = _committed_version(spark, state_dir)
     n = 0 if current is None else int(current.rsplit("/", 1)[-1].split("-")[0][1:]) + 1
     folder = f"{state_dir.rstrip('/')}/v{n}-{uuid.uuid4().hex[:8]}"
-    merge_case_state(state, todo).write.parquet(f"{folder}/state")
-    done.unionByName(todo_names).write.parquet(f"{folder}/batches")
+    merge_case_state(_stored_state(spark, state_dir), batch_rows).write.parquet(f"{folder}/state")
+    merged_batches(spark, state_dir).union(names).distinct().write.parquet(f"{folder}/batches")
     _write_marker(spark, folder)
     return read_case_state(spark, state_dir)

@@ -82,7 +82,7 @@ def avg_age_by_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_and_encode(spark: SparkSession, folder: str) -> DataFrame:
     """The analysis job over the combined table: writes both status summaries and returns the
-    one-hot encoded table (rows with a NULL or blank status cannot be encoded and are left out)."""
+    one-hot encoded table, in which a missing status is a category of its own."""
     base = work_dir(spark, "analysis")
     lake.write_parquet(_combined(spark, folder), f"{base}/combined")
     outputs = jobs.describe_and_encode(spark, f"{base}/combined", f"{base}/refined")
@@ -206,15 +206,14 @@ def latest_case_state(spark: SparkSession, folder: str) -> DataFrame:
     return history.latest_case_state(_raw(spark, folder))
 
 
-def upsert_case_state(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
-    """Merge the raw batches into a keyed current-state table in landing order, over
-    successive runs (each merging the next batches by name), and return the final table."""
+def upsert_case_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the raw batches into a keyed current-state table, one run for each batch in
+    landing order, and return the final table."""
     raw = _raw(spark, folder)
     state_dir = work_dir(spark, "case_state")
     names = sorted(r[0] for r in raw.select("source_file").distinct().collect())
-    per_run = max(1, -(-len(names) // runs))
-    for i in range(0, len(names), per_run):
-        jobs.upsert_case_state(spark, state_dir, raw.filter(F.col("source_file").isin(names[i:i + per_run])))
+    for name in names:
+        jobs.upsert_case_state(spark, state_dir, raw.filter(F.col("source_file") == name))
     return jobs.read_case_state(spark, state_dir)
 
 
@@ -314,8 +313,8 @@ def train_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Category labels and indices fitted by the recovery model on the training split."""
-    _, model = _trained(spark, folder)
-    return ml.category_mapping(spark, model)
+    train = _model_rows(spark, folder).filter(F.col("split") == "train")
+    return ml.category_labels(spark, ml.category_indexer(handle_invalid="skip").fit(train))
 
 
 def _scored(spark, folder):

@@ -359,7 +359,7 @@ combined AS (SELECT * FROM trusted UNION ALL BY NAME SELECT * FROM sim)"""
 COMBINE_SOURCES_SQL = f"""WITH {_COMBINED} SELECT * FROM combined"""
 
 DESCRIBE_AND_ENCODE_SQL = f"""WITH {_COMBINED},
-v AS (SELECT * FROM combined WHERE estado IS NOT NULL AND estado <> ''),
+v AS (SELECT * REPLACE (coalesce(nullif(estado, ''), 'SIN INFORMACIÓN') AS estado) FROM combined),
 r AS (SELECT estado, row_number() OVER (ORDER BY count(*) DESC, estado) - 1 AS idx FROM v GROUP BY estado),
 k AS (SELECT count(*) AS k FROM r)
 SELECT v.*, CAST(r.idx AS DOUBLE) AS estado_index,
@@ -387,7 +387,7 @@ _AUDIT_FILES = r"""files AS (
 classified AS (
   SELECT fpath,
     CASE WHEN is_array THEN json_array_length(TRY_CAST(body AS JSON))
-         WHEN len(lines) > 0 AND list_bool_and(list_transform(lines, lambda l: json_valid(l))) THEN len(lines)
+         WHEN len(lines) > 0 AND list_bool_and(list_transform(lines, lambda l: coalesce(json_type(TRY_CAST(l AS JSON)) = 'OBJECT', false))) THEN len(lines)
     END AS n
   FROM files),
 audit AS (

@@ -1,8 +1,8 @@
 """Session helpers: time zone, shared working folders and small file-system calls.
 
 Working folders live under the folder the cluster names in ``spark.checkpoint.dir`` (a
-shared, fault-tolerant location). Only when the session names none, as in a local test,
-is a temporary folder chosen and registered as the checkpoint folder.
+shared, fault-tolerant location). A local session that names none gets a temporary folder,
+registered as the checkpoint folder; on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="caselake-checkpoint-"))
     return sc.getCheckpointDir().rstrip("/")
 

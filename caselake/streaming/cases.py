@@ -75,11 +75,10 @@ def status_counts(raw_stream: DataFrame, sink_dir: str, checkpoint_dir: str, run
 
 def latest_case_state(raw_stream: DataFrame, state_dir: str, checkpoint_dir: str,
                       available_now: bool = True):
-    """Upsert each trigger's batches into the current-state table keyed by case id.
+    """Upsert each trigger's rows into the current-state table keyed by case id.
 
-    The merge skips batches already merged, so a replayed trigger changes nothing. Each raw
-    batch must arrive whole in one file (as a landed batch does), so that no batch is split
-    across triggers.
+    A raw batch may arrive in several files over several triggers, and a replayed trigger
+    changes nothing.
     """
     spark = raw_stream.sparkSession
 

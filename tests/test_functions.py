@@ -64,3 +64,11 @@ def test_normalize_and_fill(spark):
                                         ("Fallecido", 0), (None, 0)])
 def test_binary_label(spark, text, label):
     assert _eval(spark, [text], binary_label) == [label]
+
+
+def test_dates_do_not_depend_on_text_length(spark):
+    # Texts made up for the test: a bare trailing point is not a fraction, however long the text.
+    texts = ["2020-01-01 00:00:5.", "2020-01-01 00:00:05.", "2020-01-01 00:00:05"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    from caselake.functions import parse_timestamp
+    assert [r[0] is None for r in df.select(parse_timestamp("t")).collect()] == [True, True, False]

@@ -116,3 +116,17 @@ def test_weekly_stream_drops_rows_for_closed_weeks(spark, tmp_dir):
     assert ("2020-08-24", 1) in out            # on time in the second batch, closed by its watermark
     assert ("2020-08-31", 1) in out
     assert not any(w == "2020-09-28" for w, _ in out)   # still open: newer than the watermark
+
+
+def test_batch_in_pieces_over_several_triggers(spark, small_dir, tmp_dir):
+    from caselake.sources import raw_zone
+
+    raw = spark.read.parquet(f"{small_dir}/case_reports.parquet")
+    zone = os.path.join(tmp_dir, "zone")
+    raw_zone.land_batches(raw.repartition(3), zone, history.landing_instant("source_file"))
+    base = work_dir(spark, "test_pieces")
+    for _ in range(2):  # the second run finds nothing new
+        stream = streaming.read_raw_stream(spark, f"{zone}/*", max_files_per_trigger=1, fmt="json")
+        streaming.latest_case_state(stream, f"{base}/state", f"{base}/ckpt")
+    want = bag(history.latest_case_state(raw.select(*RAW_CASE_COLUMNS)).collect())
+    assert bag(jobs.read_case_state(spark, f"{base}/state").collect()) == want

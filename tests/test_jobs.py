@@ -37,6 +37,7 @@ def test_combine_and_describe_and_encode(spark, small_dir, tmp_dir):
     by_state = spark.read.parquet(outs["cases_by_state"])
     assert by_state.agg(F.sum("total_cases")).first()[0] == combined.count()
     encoded = spark.read.parquet(outs["transformed_data"])
+    assert encoded.count() == combined.count()
     k = encoded.select("estado").distinct().count()
     assert encoded.select(F.size("estado_encoded")).distinct().first()[0] == k - 1
 
