@@ -153,7 +153,7 @@ def main_text(source: str, template: set[int]) -> str:
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` with ``main_text``; all rows and columns stay.
 
-    Null and empty pages have an empty text. Pages without a host form a site of their own.
+    Null and empty pages have an empty text. A page with an empty article gives its whole text. Pages without a host form a site of their own.
     Repeated pages count once when a site's template is looked for.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
@@ -176,5 +176,8 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
         known = (set() if t is None else set(t) for t in templates)
         return pd.Series([main_text(s, t) for s, t in zip(sources, known)], dtype=object)
 
-    joined = keyed.join(of_page, ["host", "page"], "left")
-    return joined.select("row.*", text("html", "template").alias("main_text"))
+    # Only pages that do not mark their article need the template; the others stay where they are.
+    marked = F.col("html").rlike(r"(?i)<(?:article|main)[\s/>]")
+    whole = keyed.where(marked).withColumn("template", F.lit(None).cast("array<long>"))
+    joined = keyed.where(~marked).join(of_page, ["host", "page"], "left")
+    return whole.unionByName(joined).select("row.*", text("html", "template").alias("main_text"))
