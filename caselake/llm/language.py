@@ -130,7 +130,8 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
         return languages.map(family_of)
 
     sample = sample.select("lang", family("lang").alias("family"), features("text").alias("values"))
-    sample = saved(sample.where("values is not null"), "language-sample")
+    # Filtered only once saved: Spark would move the filter, and the features, to before the draw.
+    sample = saved(sample, "language-sample").where("values is not null")
     sample = sample.select("lang", "family", array_to_vector("values").alias("features")).persist()
     members: dict[str, list[str]] = {}
     for row in sample.select("family", "lang").distinct().orderBy("family", "lang").collect():
