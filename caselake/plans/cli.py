@@ -14,17 +14,22 @@ import json
 from pyspark.sql import SparkSession
 
 
+#: Unreadable raw files that are named in a job's output; the others are counted.
+NAMED_FILES = 20
+
+
 def _raw(spark: SparkSession, path: str, fmt: str):
-    from caselake.schemas import RAW_CASE_SCHEMA
+    from caselake.schemas import RAW_CASE_COLUMNS, RAW_CASE_SCHEMA
     from caselake.sources import raw_zone
 
     if fmt == "json-lines":
-        return raw_zone.read_raw_json(spark, path, layout="lines")
+        return raw_zone.as_raw_cases(raw_zone.read_raw_json(spark, path, "lines", RAW_CASE_COLUMNS))
     if fmt == "json":
-        records, unreadable = raw_zone.read_raw_zone(spark, path)
-        for r in unreadable.collect():
+        records, unreadable = raw_zone.read_raw_zone(spark, path, RAW_CASE_COLUMNS)
+        print(f"unreadable raw files: {unreadable.count()}")
+        for r in unreadable.orderBy("path").take(NAMED_FILES):
             print(f"unreadable raw file: {r['path']} ({r['bytes']} bytes)")
-        return records
+        return raw_zone.as_raw_cases(records)
     return spark.read.schema(RAW_CASE_SCHEMA).parquet(path)
 
 

@@ -61,7 +61,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_files(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
-    """Every file below ``root`` as (URI, length in bytes, modification time in ms).
+    """Every file below ``root``, a folder or a pattern such as ``raw/*.json``, as (URI, length
+    in bytes, modification time in ms).
 
     This is a metadata listing, the same one Spark's file sources make on the driver; it is
     needed because Spark's file sources skip zero-byte files, which audits must still see.
@@ -69,16 +70,15 @@ def list_files(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
     """
     fs, jpath = _fs(spark, root)
     out = []
-    if not fs.exists(jpath):
-        return out
-    it = fs.listFiles(jpath, True)
-    while it.hasNext():
-        st = it.next()
-        p = st.getPath()
-        name = p.getName()
-        if name.startswith("_") or name.startswith("."):
-            continue
-        out.append((p.toString(), int(st.getLen()), int(st.getModificationTime())))
+    for found in fs.globStatus(jpath) or []:
+        it = fs.listFiles(found.getPath(), True)
+        while it.hasNext():
+            st = it.next()
+            p = st.getPath()
+            name = p.getName()
+            if name.startswith("_") or name.startswith("."):
+                continue
+            out.append((p.toString(), int(st.getLen()), int(st.getModificationTime())))
     return out
 
 

@@ -91,6 +91,24 @@ def test_command_line_etl_and_upsert(spark, small_dir, tmp_dir):
     assert state["cases"] == lake.read_table(spark, small_dir, "case_reports").select("id_de_caso").distinct().count()
 
 
+def test_command_line_reads_landed_json_as_the_same_cases(spark, small_dir, tmp_dir):
+    from caselake.operators.history import landing_instant
+    from caselake.plans import cli
+    from caselake.sources import raw_zone
+
+    table = os.path.join(small_dir, "case_reports.parquet")
+    zone = os.path.join(tmp_dir, "zone")
+    raw_zone.land_batches(_raw(spark, small_dir), zone, landing_instant("source_file"))
+    results = {}
+    for name, raw, fmt in (("a", table, "parquet"), ("b", zone, "json"), ("c", zone, "json-lines")):
+        trusted, state = os.path.join(tmp_dir, f"t{name}"), os.path.join(tmp_dir, f"s{name}")
+        source = ["--raw", raw, "--raw-format", fmt, "--run-ts", "2022-07-01T00:00:00"]
+        cli.main(["etl", *source, "--trusted", trusted])
+        cases = cli.main(["upsert", *source, "--state", state])["cases"]
+        results[name] = (cases, sorted(map(str, spark.read.parquet(trusted).collect())))
+    assert results["a"] == results["b"] == results["c"]
+
+
 def test_existing_output_is_kept_unless_overwrite_is_asked(spark, small_dir, tmp_dir):
     import pytest
 
