@@ -34,7 +34,8 @@ WORDS = 5
 PERCENT = 80
 BANDS, HASHES_PER_BAND = 40, 5
 BLOCK_CHARS = 1 << 20
-REMEMBERED_WORDS = 1 << 20
+#: Words whose hashes a Python worker remembers: about 20 MB, as other operators' caches stay too.
+REMEMBERED_WORDS = 1 << 17
 #: Shingles in a block of candidates, about, which bounds a task's memory.
 BLOCK_SHINGLES = 500_000
 #: Documents of one group after which it is dealt to several blocks.
