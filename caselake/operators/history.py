@@ -54,6 +54,42 @@ def latest_case_state(raw: DataFrame) -> DataFrame:
         *[F.col("row").getField(c).alias(c) for c in STATE_COLUMNS], "versions")
 
 
+def stale_cases(state: DataFrame, batches: DataFrame, min_missed: int = 1) -> DataFrame:
+    """Cases of the current-state table that the newest ``min_missed`` batches or more left out.
+
+    ``batches`` has the name of every batch. Their ranking runs in one task: it has one row per
+    landing, not per case.
+    """
+    newest_first = Window.orderBy(F.col(BATCH).desc())
+    missed = (F.row_number().over(newest_first) - 1).cast("bigint")
+    ranked = batches.select(BATCH).distinct().withColumn("missed_batches", missed)
+    return (state.join(ranked.filter(F.col("missed_batches") >= min_missed), BATCH)
+            .select(CASE, BATCH, "estado", "recuperado", "missed_batches"))
+
+
+def case_history(raw: DataFrame) -> DataFrame:
+    """Per case, its periods of unchanged status and outcome over the batches that hold it.
+
+    The state in a batch is the one ``batch_changes`` compares. A period lasts from the landing
+    of its first batch to that of the next period's; the current one has no end. Counting the
+    changes so far numbers the periods, so all steps after the first share one shuffle by case.
+    """
+    state = F.struct(fill_category("estado").alias("s"), F.col("recuperado").alias("r"))
+    per_batch = raw.groupBy(CASE, BATCH).agg(F.max(state).alias("state"))
+    in_order = Window.partitionBy(CASE).orderBy(BATCH)
+    prev = F.lag("state").over(in_order)
+    marked = per_batch.withColumn("prev", prev)
+    same = (F.col("prev").isNotNull() & F.col("state.s").eqNullSafe(F.col("prev.s"))
+            & F.col("state.r").eqNullSafe(F.col("prev.r")))
+    numbered = marked.withColumn("period", F.sum((~same).cast("int")).over(in_order))
+    periods = numbered.groupBy(CASE, "period").agg(
+        F.min(BATCH).alias("first_batch"), F.first("state").alias("state"), F.count(F.lit(1)).alias("files"))
+    periods = periods.withColumn("valid_from", landing_instant("first_batch"))
+    valid_to = F.lead("valid_from").over(Window.partitionBy(CASE).orderBy("period"))
+    return periods.select(CASE, "valid_from", valid_to.alias("valid_to"), F.col("state.s").alias("estado"),
+                          F.col("state.r").alias("recuperado"), "files")
+
+
 def _status(raw: DataFrame) -> DataFrame:
     return raw.withColumn("_status", fill_category("estado"))
 

@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselake.operators import approx, clean, combine, history, ml, profiling, summaries
+from caselake.functions import parse_age, parse_timestamp
+from caselake.operators import approx, clean, combine, comparison, history, ml, profiling, summaries
 from caselake.plans import jobs
 from caselake.schemas import RAW_CASE_COLUMNS
 from caselake.session import use_utc, work_dir
@@ -232,6 +233,37 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return history.late_arrivals(_raw(spark, folder))
 
 
+def stale_cases(spark: SparkSession, folder: str, min_missed: int = 1) -> DataFrame:
+    """Cases that the feed stopped sending, with the number of batches that left them out."""
+    raw = _raw(spark, folder)
+    return history.stale_cases(history.latest_case_state(raw), raw, min_missed)
+
+
+def case_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every case's periods of unchanged status and outcome."""
+    return history.case_history(_raw(spark, folder))
+
+
+# ---------------------------------------------------------------- comparing sources
+
+def compare_simulated_cases(spark: SparkSession, folder: str, query: str = comparison.MAKE_UP_SQL) -> DataFrame:
+    """The make-up of valid and simulated cases side by side, before they are combined."""
+    raw = _raw(spark, folder)
+    valid = raw.filter(parse_timestamp("fecha_reporte_web").isNotNull() & parse_age("edad").between(0, 120))
+    return comparison.compare_cases(valid, _read(spark, folder, "simulated_cases"), query)
+
+
+def locate_simulated_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """The municipality code of each simulated case, taken from the reported cases' places."""
+    return comparison.locate_cases(_read(spark, folder, "simulated_cases"), _raw(spark, folder))
+
+
+def prediction_quality_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the exported predictions of each run were right."""
+    parts = _read(spark, folder, "export_parts")
+    return comparison.prediction_quality_by_run(parts, exports.parse_prediction_parts(parts))
+
+
 # ---------------------------------------------------------------- raw zone and files
 
 def land_batch(spark: SparkSession, folder: str) -> DataFrame:
