@@ -1,10 +1,10 @@
 """Main text of web pages, without the template of their site.
 
 Element subtrees outside a page's article are hashed and counted per host in Spark. Those that
-recur on many different pages of the host belong to the site's template and are deleted, along
-with elements that say what they are (navigation, forms, adverts, comments and the like). The
-article itself is exempt: copies of an article, or a sentence that many articles share, also
-recur, but are text.
+recur on many different pages of the host belong to the site's template and are deleted, also
+beside the article in the main part of the page, along with elements that say what they are
+(navigation, forms, adverts, comments and the like). The article itself is exempt: copies of an
+article, or a sentence that many articles share, also recur, but are text.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from caselake.llm.tables import saved
+from caselake.llm.tables import saved, small_side
 
 #: Different pages of a host on which a subtree has to recur to count as template.
 TEMPLATE_PAGES = 10
@@ -35,7 +35,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = set("script style textarea title noembed noframes iframe xmp".split())
 #: Elements that never belong to the text.
 NOT_TEXT = RAW | set("aside audio button canvas datalist dialog footer form head menu nav noscript object select svg template video".split())
-MAIN = {"article", "main"}
+#: How far inside the page's own text an element is. Only articles are safe from template removal.
+PLACES = {"main": 1, "article": 2}
 #: Words in class, id or role that name something other than the text.
 NOT_TEXT_HINTS = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
@@ -48,14 +49,19 @@ _SIBLINGS = {t: set(g.split()) for g in ("li", "dt dd", "tr", "td th", "option")
 
 @dataclass
 class Page:
-    """Pieces of text as (position, text, within the article), where text None ends a block, and
-    the source ranges of the elements outside the article."""
+    """Pieces of text as (position, text, place), where text None ends a block and places are those
+    of ``PLACES`` or 0, and the source ranges of the elements outside the article."""
 
-    pieces: list[tuple[int, str | None, bool]] = field(default_factory=list)
+    pieces: list[tuple[int, str | None, int]] = field(default_factory=list)
     elements: list[tuple[int, int]] = field(default_factory=list)
 
+    def needs_template(self) -> bool:
+        """Whether the site's template can change the text: some of it is not in an article."""
+        places = {place for _, text, place in self.pieces if text and text.strip()}
+        return 1 in places or places == {0}
 
-def _is_text(tag: str, attributes: str, main: bool) -> bool:
+
+def _is_text(tag: str, attributes: str, main: int) -> bool:
     if tag in NOT_TEXT or tag == "header" and not main:
         return False
     if not attributes:
@@ -67,29 +73,29 @@ def _is_text(tag: str, attributes: str, main: bool) -> bool:
 def read_page(source: str) -> Page:
     """One pass over the tags, tolerating those that are missing or misplaced."""
     page, at = Page(), 0
-    stack: list[tuple[str, int, bool, bool]] = []  # tag, start, counts as text, within the article
+    stack: list[tuple[str, int, bool, int]] = []  # tag, start, counts as text, place
     open_tags: Counter[str] = Counter()
-    text, main = True, False
+    text, place = True, 0
 
     def close(depth: int, end: int) -> None:
-        nonlocal text, main
+        nonlocal text, place
         while len(stack) > depth:
             tag, start, _, _ = stack.pop()
             open_tags[tag] -= 1
-            inside = bool(stack) and stack[-1][3]
-            if tag not in INLINE and not inside and tag not in MAIN:
+            inside = stack[-1][3] if stack else 0
+            if tag not in INLINE and tag not in PLACES and inside < PLACES["article"]:
                 page.elements.append((start, end))
-        text, main = stack[-1][2:] if stack else (True, False)
+        text, place = stack[-1][2:] if stack else (True, 0)
 
     while m := _TAG.search(source, at):
         if text and m.start() > at:
-            page.pieces.append((at, source[at : m.start()], main))
+            page.pieces.append((at, source[at : m.start()], place))
         start, at = m.span()
         if not m[2]:
             continue
         tag = m[2].lower()
         if tag not in INLINE:
-            page.pieces.append((start, None, main))
+            page.pieces.append((start, None, place))
         if m[1]:
             if open_tags[tag]:
                 depth = max(i for i, x in enumerate(stack) if x[0] == tag)
@@ -107,41 +113,43 @@ def read_page(source: str) -> Page:
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.IGNORECASE).search(source, at)
             at = end.start() if end else len(source)
-        text = text and _is_text(tag, m[3], main)
-        main = main or tag in MAIN
-        stack.append((tag, start, text, main))
+        text = text and _is_text(tag, m[3], place)
+        place = max(place, PLACES.get(tag, 0))
+        stack.append((tag, start, text, place))
         open_tags[tag] += 1
     if text and at < len(source):
-        page.pieces.append((at, source[at:], main))
+        page.pieces.append((at, source[at:], place))
     close(0, len(source))
     return page
 
 
-def subtree_hashes(source: str) -> dict[int, tuple[int, int]]:
-    """Hash and source range of every element outside the article."""
-    return {xxhash.xxh3_64_intdigest(source[a:b]) - (1 << 63): (a, b) for a, b in read_page(source).elements}
+def subtree_hashes(source: str, page: Page) -> list[int]:
+    """The hash of every element outside the article, in the order of ``page.elements``."""
+    return [xxhash.xxh3_64_intdigest(source[a:b]) - (1 << 63) for a, b in page.elements]
 
 
-def main_text(source: str, template: set[int]) -> str:
+def main_text(source: str, template: set[int], page: Page | None = None) -> str:
     """The text blocks, one a line, without subtrees whose hash is in ``template``."""
-    page = read_page(source)
-    has_main = any(main and text and text.strip() for _, text, main in page.pieces)
+    page = page or read_page(source)
     ranges = []
-    if template and not has_main:
-        ranges = sorted(r for h, r in subtree_hashes(source).items() if h in template)
+    if template and page.needs_template():
+        ranges = sorted(r for h, r in zip(subtree_hashes(source, page), page.elements) if h in template)
 
-    def kept() -> Iterator[str | None]:
+    def without_template() -> Iterator[tuple[str | None, int]]:
         removed, upcoming = 0, iter(ranges)
         following = next(upcoming, None)
-        for at, text, main in page.pieces:
+        for at, text, place in page.pieces:
             while following and following[0] <= at:
                 removed, following = max(removed, following[1]), next(upcoming, None)
-            if text is None or main == has_main and at >= removed:
-                yield text
-        yield None
+            if text is None or at >= removed or place == PLACES["article"]:
+                yield text, place
+
+    pieces = list(without_template())
+    has_main = any(place and text and text.strip() for text, place in pieces)
+    kept = [text for text, place in pieces if text is None or bool(place) == has_main]
 
     blocks, block = [], []
-    for text in kept():
+    for text in [*kept, None]:
         if text is not None:
             block.append(unescape(text))
         elif block:
@@ -160,24 +168,35 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     html = F.coalesce(F.col(html_col), F.lit(""))
     keyed = pages.select(F.struct("*").alias("row"), host.alias("host"), F.xxhash64(html).alias("page"), html.alias("html"))
 
-    @F.pandas_udf("array<long>")
-    def hashes(sources: pd.Series) -> pd.Series:
-        return sources.map(lambda s: list(subtree_hashes(s)))
+    @F.pandas_udf("needs_template boolean, subtrees array<long>")
+    def read(sources: pd.Series) -> pd.DataFrame:
+        found = [(page.needs_template(), subtree_hashes(s, page)) for s in sources for page in [read_page(s)]]
+        return pd.DataFrame(found, columns=["needs_template", "subtrees"])
 
-    found = keyed.select("host", "page", F.explode(hashes("html")).alias("subtree"))
-    found = saved(found.distinct(), "subtrees")
-    counted = found.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES)
+    found = saved(keyed.select("host", "page", read("html").alias("read")).select("host", "page", "read.*"), "subtrees")
+    subtrees = lambda rows: rows.select("host", "page", F.explode("subtrees").alias("subtree")).distinct()
+    counted = subtrees(found).groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES)
     template = saved(counted.select("host", "subtree"), "site-templates")
-    of_page = found.join(template, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_list("subtree").alias("template"))
-    of_page = saved(of_page, "page-templates")
+    of_page = subtrees(found.where("needs_template")).join(small_side(template), ["host", "subtree"])
+    of_page = saved(of_page.groupBy("host", "page").agg(F.collect_list("subtree").alias("template")), "page-templates")
+
+    # Only pages with text outside their article need the template; the others stay where they are.
+    @F.pandas_udf("string")
+    def own_text(sources: pd.Series) -> pd.Series:
+        read = ((s, read_page(s)) for s in sources)
+        return pd.Series([None if page.needs_template() else main_text(s, set(), page) for s, page in read], dtype=object)
+
+    @F.pandas_udf("boolean")
+    def needs_template(sources: pd.Series) -> pd.Series:
+        return pd.Series([read_page(s).needs_template() for s in sources], dtype=bool)
 
     @F.pandas_udf("string")
     def text(sources: pd.Series, templates: pd.Series) -> pd.Series:
         known = (set() if t is None else set(t) for t in templates)
         return pd.Series([main_text(s, t) for s, t in zip(sources, known)], dtype=object)
 
-    # Only pages that do not mark their article need the template; the others stay where they are.
-    marked = F.col("html").rlike(r"(?i)<(?:article|main)[\s/>]")
-    whole = keyed.where(marked).withColumn("template", F.lit(None).cast("array<long>"))
-    joined = keyed.where(~marked).join(of_page, ["host", "page"], "left")
-    return whole.unionByName(joined).select("row.*", text("html", "template").alias("main_text"))
+    # Not deterministic, so that the filter on the text does not compute it a second time.
+    whole = keyed.select("row", own_text.asNondeterministic()("html").alias("main_text")).where(F.col("main_text").isNotNull())
+    joined = keyed.where(needs_template("html")).drop("html").join(of_page, ["host", "page"], "left")
+    joined = joined.select("row", text(F.coalesce(F.col(f"row.{html_col}"), F.lit("")), "template").alias("main_text"))
+    return whole.unionByName(joined).select("row.*", "main_text")

@@ -170,6 +170,15 @@ def test_web_pages(spark):
     assert all(got[i] == f"Text {i}\nmore {i}" for i in range(2, 14))
 
 
+def test_web_page_templates_beside_and_without_an_article(spark):
+    box = "<div>Latest posts and <b>more</b></div>"
+    rows = [(i, f"https://site.example/{i}", f"<main>{box}<p>Intro {i}</p><article><p>Text {i}<p>Same end</article>{box}</main>") for i in range(12)]
+    rows += [(20, "https://site.example/c", f"<!-- <article> -->{box}<p>No article"), (21, "https://site.example/e", f"{box}<article> </article><p>Empty article")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.main_text for r in web_pages.extract_text(pages).collect()}
+    assert got == {i: f"Intro {i}\nText {i}\nSame end" for i in range(12)} | {20: "No article", 21: "Empty article"}
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(900, 6)).astype("float32")
