@@ -27,7 +27,7 @@ TEMPLATE_PAGES = 10
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>", re.DOTALL
 )
-_HINTS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_HINTS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.IGNORECASE)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -43,6 +43,8 @@ NOT_TEXT_HINTS = set(
     "consent contentinfo cookie cookies disqus footer menu nav navbar navigation newsletter notice "
     "popup promo promoted related respond search share sharing sidebar social sponsor sponsored subscribe".split()
 )
+#: Words that say nothing more about an element named by one of these hints, as in "comments-area".
+FURNITURE = set("area articles bar block body box button buttons container feed form icons inner item items links list news posts section stories widget widgets wrap wrapper".split())
 #: Start tags that end an open element of the same group, whose end tag may be left out.
 _SIBLINGS = {t: set(g.split()) for g in ("li", "dt dd", "tr", "td th", "option") for t in g.split()}
 
@@ -61,35 +63,54 @@ class Page:
         return 1 in places or places == {0}
 
 
-def _is_text(tag: str, attributes: str, main: int) -> bool:
-    if tag in NOT_TEXT or tag == "header" and not main:
-        return False
-    if not attributes:
-        return True
-    hints = {w for m in _HINTS.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not hints & NOT_TEXT_HINTS and not ("header" in hints and not main) and not _HIDDEN.search(attributes)
+def _hinted(attributes: str, place: int) -> tuple[bool, bool]:
+    """Whether a word of a class, id or role names something other than the text, and whether a
+    whole class or role does: "no-sidebar" has such a word, "sidebar" and "sidebar-box" are such names."""
+    some = whole = False
+    for m in _HINTS.finditer(attributes):
+        for name in (m[2] or m[3] or m[4] or "").lower().split():
+            words = set(re.split(r"[^a-z]+", name)) - {""}
+            if words & NOT_TEXT_HINTS or "header" in words and not place:
+                some = True
+                whole = whole or m[1].lower() != "id" and words <= NOT_TEXT_HINTS | FURNITURE | {"header"}
+    return some, whole
 
 
-def read_page(source: str) -> Page:
-    """One pass over the tags, tolerating those that are missing or misplaced."""
+def read_page(source: str, wrappers: frozenset[int] = frozenset()) -> Page:
+    """One pass over the tags, tolerating those that are missing or misplaced.
+
+    Names never hide the elements that start at ``wrappers``. If names hide the page's article by
+    an element around it, the page is read again with that element as a wrapper.
+    """
     page, at = Page(), 0
-    stack: list[tuple[str, int, bool, int]] = []  # tag, start, counts as text, place
+    # tag, start, counts as text, place, elements around it that only their names hide
+    stack: list[tuple[str, int, bool, int, tuple[int, ...]]] = []
     open_tags: Counter[str] = Counter()
-    text, place = True, 0
+    text, place, hiding = True, 0, ()
+    around_main: set[int] = set()
+    named: set[int] = set()
+    hidden_articles: Counter[tuple[int, tuple[int, ...]]] = Counter()
+
+    def add(start: int, end: int) -> None:
+        if text and not hiding:
+            page.pieces.append((start, source[start:end], place))
+        elif text and place == PLACES["article"]:
+            article = next(x[1] for x in stack if x[0] == "article")
+            hidden_articles[article, hiding] += len(source[start:end].strip())
 
     def close(depth: int, end: int) -> None:
-        nonlocal text, place
+        nonlocal text, place, hiding
         while len(stack) > depth:
-            tag, start, _, _ = stack.pop()
+            tag, start, *_ = stack.pop()
             open_tags[tag] -= 1
             inside = stack[-1][3] if stack else 0
             if tag not in INLINE and tag not in PLACES and inside < PLACES["article"]:
                 page.elements.append((start, end))
-        text, place = stack[-1][2:] if stack else (True, 0)
+        text, place, hiding = stack[-1][2:] if stack else (True, 0, ())
 
     while m := _TAG.search(source, at):
-        if text and m.start() > at:
-            page.pieces.append((at, source[at : m.start()], place))
+        if m.start() > at:
+            add(at, m.start())
         start, at = m.span()
         if not m[2]:
             continue
@@ -113,13 +134,34 @@ def read_page(source: str) -> Page:
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.IGNORECASE).search(source, at)
             at = end.start() if end else len(source)
-        text = text and _is_text(tag, m[3], place)
+        text = text and tag not in NOT_TEXT and (tag != "header" or place > 0)
         place = max(place, PLACES.get(tag, 0))
-        stack.append((tag, start, text, place))
+        if text and m[3] and tag not in ("html", "body"):
+            text = not _HIDDEN.search(m[3])
+            some, whole = _hinted(m[3], place) if tag != "main" and start not in wrappers else (False, False)
+            if place == PLACES["article"]:
+                text = text and not whole
+            elif whole or some and not place:
+                hiding += (start,)
+                if whole:
+                    named.add(start)
+        if text and tag == "main":
+            around_main.update(hiding)
+        stack.append((tag, start, text, place, hiding))
         open_tags[tag] += 1
-    if text and at < len(source):
-        page.pieces.append((at, source[at:], place))
+    if at < len(source):
+        add(at, len(source))
     close(0, len(source))
+    if around_main:
+        return read_page(source, wrappers | around_main)
+    sizes = Counter()
+    for _, piece, where in page.pieces:
+        sizes[where] += len((piece or "").strip())
+    if hidden_articles and not sizes[PLACES["article"]]:
+        # Comments and teasers may be articles too, but are shorter than the text of the page.
+        (_, around), size = hidden_articles.most_common(1)[0]
+        if size > (sizes.total() if named.intersection(around) else 0):
+            return read_page(source, wrappers.union(around))
     return page
 
 

@@ -179,6 +179,16 @@ def test_web_page_templates_beside_and_without_an_article(spark):
     assert got == {i: f"Intro {i}\nText {i}\nSame end" for i in range(12)} | {20: "No article", 21: "Empty article"}
 
 
+def test_web_page_names_do_not_hide_the_article():
+    text = lambda html: web_pages.main_text(html, set())
+    article = '<article class="post"><h2 id="search">Search</h2><section id="related-work"><p>Work</section><div class="share-buttons">Share</div></article>'
+    for around in ('<body class="single right-sidebar">', '<div class="no-sidebar">', '<div class="social">', '<main class="with-sidebar">', '<div id="menu-page"><main>'):
+        assert text(f"{around}{article}") == "Search\nWork"
+    comment = '<div class="comments"><article>Me too</article></div>'
+    assert text(f"<p>A page without an article{comment}") == "A page without an article"
+    assert text(f"{article}{comment}") == "Search\nWork"
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(900, 6)).astype("float32")
