@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from caselake.llm.tables import saved, small_side
 
-#: Different pages of a host on which a subtree has to recur to count as template.
-TEMPLATE_PAGES = 10
+#: Share of a host's different pages, and their least number, on which a subtree has to recur to
+#: count as template. Sections of a site may have templates of their own.
+TEMPLATE_SHARE = 0.3
+TEMPLATE_PAGES = 3
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>", re.DOTALL
@@ -204,22 +206,28 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     """``pages`` with ``main_text``; all rows and columns stay.
 
     Null and empty pages have an empty text. A page with an empty article gives its whole text. Pages without a host form a site of their own.
-    Repeated pages count once when a site's template is looked for.
+    Pages with the same text count once when a site's template is looked for, whatever else differs.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     html = F.coalesce(F.col(html_col), F.lit(""))
     keyed = pages.select(F.struct("*").alias("row"), host.alias("host"), F.xxhash64(html).alias("page"), html.alias("html"))
 
-    @F.pandas_udf("needs_template boolean, subtrees array<long>")
+    @F.pandas_udf("body long, needs_template boolean, subtrees array<long>")
     def read(sources: pd.Series) -> pd.DataFrame:
-        found = [(page.needs_template(), subtree_hashes(s, page)) for s in sources for page in [read_page(s)]]
-        return pd.DataFrame(found, columns=["needs_template", "subtrees"])
+        found = []
+        for source in sources:
+            page = read_page(source)
+            body = xxhash.xxh3_64_intdigest(main_text(source, set(), page)) - (1 << 63)
+            found.append((body, page.needs_template(), subtree_hashes(source, page)))
+        return pd.DataFrame(found, columns=["body", "needs_template", "subtrees"])
 
     found = saved(keyed.select("host", "page", read("html").alias("read")).select("host", "page", "read.*"), "subtrees")
-    subtrees = lambda rows: rows.select("host", "page", F.explode("subtrees").alias("subtree")).distinct()
-    counted = subtrees(found).groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES)
-    template = saved(counted.select("host", "subtree"), "site-templates")
-    of_page = subtrees(found.where("needs_template")).join(small_side(template), ["host", "subtree"])
+    subtrees = lambda rows, key: rows.select("host", key, F.explode("subtrees").alias("subtree")).distinct()
+    sites = saved(found.select("host", "body").distinct().groupBy("host").agg(F.count("*").alias("bodies")), "sites")
+    counted = subtrees(found, "body").groupBy("host", "subtree").agg(F.count("*").alias("uses")).where(F.col("uses") >= TEMPLATE_PAGES)
+    template = counted.join(small_side(sites), "host").where(F.col("uses") >= TEMPLATE_SHARE * F.col("bodies"))
+    template = saved(template.select("host", "subtree"), "site-templates")
+    of_page = subtrees(found.where("needs_template"), "page").join(small_side(template), ["host", "subtree"])
     of_page = saved(of_page.groupBy("host", "page").agg(F.collect_list("subtree").alias("template")), "page-templates")
 
     # Only pages with text outside their article need the template; the others stay where they are.

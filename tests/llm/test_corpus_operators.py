@@ -189,6 +189,17 @@ def test_web_page_names_do_not_hide_the_article():
     assert text(f"{article}{comment}") == "Search\nWork"
 
 
+def test_web_page_templates_are_on_a_share_of_the_different_pages(spark):
+    html = {("large", i): f"<div>Slogan</div><p>Text {i}</p>" + "<p>In stock</p>" * (i < 12) for i in range(60)}
+    html |= {("small", i): f"<div>Slogan</div><p>Text {i}</p><div>Slogan</div>" for i in range(4)}
+    html |= {("copies", i): f"<nav>{i}</nav><p>Copied</p>" if i < 12 else f"<p>Text {i}</p>" for i in range(16)}
+    pages = spark.createDataFrame([(f"https://{host}.example/{i}", h) for (host, i), h in html.items()], "url string, html string")
+    got = {r.url: r.main_text for r in web_pages.extract_text(pages).collect()}
+    want = {("large", i): f"Text {i}" + "\nIn stock" * (i < 12) for i in range(60)} | {("small", i): f"Text {i}" for i in range(4)}
+    want |= {("copies", i): "Copied" if i < 12 else f"Text {i}" for i in range(16)}
+    assert got == {f"https://{host}.example/{i}": t for (host, i), t in want.items()}
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(900, 6)).astype("float32")
