@@ -51,6 +51,7 @@ def check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+_PRINTED_CARD = re.compile(r"[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5}")
 Permutation = Callable[[int, int, str], int]
 
 
@@ -68,6 +69,32 @@ def _card(text: str, move: Permutation) -> str | None:
     return _fill(text, body + check_digit(body))
 
 
+def _cards(text: str) -> list[tuple[int, int]]:
+    """Where in a run of digit groups the card numbers are, which may have other numbers beside them.
+
+    The whole run comes first, then groups as they are printed on cards, then any others of three
+    digits or more: in a table of small numbers some would always fit.
+    """
+    groups = [m.span() for m in re.finditer(r"[0-9]+", text)]
+    runs = []
+    for i, (start, _) in enumerate(groups):
+        length, small = 0, False
+        for first, end in groups[i : i + 19]:
+            length, small = length + end - first, small or end - first < 3
+            if length > 19:
+                break
+            whole = end - start == len(text)
+            if length >= 13 and (whole or not small):
+                runs.append((not whole, not _PRINTED_CARD.fullmatch(text, start, end), start, -end))
+    found, taken = [], bytearray(len(text))
+    for _, _, start, end in sorted(runs):
+        digits = re.sub(r"[^0-9]", "", text[start:-end])
+        if check_digit(digits[:-1]) == digits[-1] and not any(taken[start:-end]):
+            found.append((start, -end))
+            taken[start:-end] = b"x" * (-end - start)
+    return found
+
+
 def _number(text: str, move: Permutation) -> str:
     """Phone and social security numbers: a country code, if any, stays."""
     country = re.match(r"\+[0-9]{1,3}(?=[ (.-])", text)
@@ -119,7 +146,7 @@ _DETECTORS = (
     ("mail", r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+", _mail),
     ("address", r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])", _address),
     ("date", r"(?<![\w/.-])(?:[0-9]{4}([-/.])[0-9]{2}\1[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\2[0-9]{4})(?![\w]|[-/.][0-9])", _date),
-    ("card", r"(?<![\w.+-])[0-9](?:[ -]?[0-9]){12,18}(?![\w]|-[0-9])", _card),
+    ("card", r"(?<![\w.+-])[0-9](?:[ -]?[0-9]){12,}(?![\w]|-[0-9])", _card),
     ("phone", r"(?<!\w)(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?!\w)", _number),
     ("phone", r"(?<!\w)\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?!\w)", _number),
     ("social", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _number),
@@ -133,10 +160,21 @@ def pseudonymise(text: str | None, key: bytes) -> tuple[str | None, int]:
     if not text or not _HINT.search(text):
         return text, 0
     move = lambda value, size, kind: permute(value, size, key, kind)
-    found = []
+    found, rest = [], text
     for order, (kind, pattern, change) in enumerate(_PATTERNS):
-        if kind != "mail" or "@" in text:
-            found += [(m.start(), order, m.end(), new) for m in pattern.finditer(text) if (new := change(m[0], move)) is not None]
+        if kind == "mail" and "@" not in text:
+            continue
+        before = len(found)
+        for m in pattern.finditer(rest):
+            for start, end in _cards(m[0]) if kind == "card" else [(0, len(m[0]))]:
+                if (new := change(m[0][start:end], move)) is not None:
+                    start, end = start + m.start(), end + m.start()
+                    found.append((start, order, end, new))
+        if kind == "card" and len(found) > before:  # no phone number may begin before a card and end in it
+            letters = list(text)
+            for start, _, end, _ in found[before:]:
+                letters[start:end] = "x" * (end - start)
+            rest = "".join(letters)
     out, at, replaced = [], 0, 0
     for start, _, end, new in sorted(found):
         if start >= at:

@@ -147,6 +147,14 @@ def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     assert [r.pseudonymised.text for r in got] == [new, None, ""]
 
 
+def test_card_numbers_beside_other_numbers():
+    for card in ("4111 1111 1111 1111", "4111111111111111", "3782-822463-10005"):
+        new = pseudonyms.pseudonymise(card, b"k")[0]
+        assert new != card
+        for text in ("{} 12/27", "{} 124", "127 {}", "12345 {} 124", "2021-02-30 {}", "{} 77 {}"):
+            assert pseudonyms.pseudonymise(text.format(card, card), b"k") == (text.format(new, new), text.count("{}"))
+
+
 def test_language_is_learnt_and_undetermined_without_letters(spark):
     rng = random.Random(4)
     syllables = {"en": "the ing and er th", "de": "der ein sch ung ich", "fr": "eau les que oux tre", "es": "ción los ado que ñas"}
