@@ -111,19 +111,24 @@ def _address(text: str, move: Permutation) -> str | None:
 
 
 def _date(text: str, move: Permutation) -> str | None:
+    """Year last means day/month, or month/day if only that is a date. The new date has parts of the
+    same lengths and is read in the same order, so that it can be undone."""
     mark = re.search(r"[^0-9]", text)[0]
     parts = text.split(mark)
-    year_first = len(parts[0]) == 4
-    year, month, day = parts if year_first else parts[::-1]
-    try:
-        number = (date(int(year), int(month), int(day)) - FIRST_DAY).days
-    except ValueError:
-        return None
-    if not 0 <= number < DAYS:
-        return None
-    new = FIRST_DAY + timedelta(move(number, DAYS, "date"))
-    new_parts = [f"{new.year}", f"{new.month:02}", f"{new.day:02}"]
-    return mark.join(new_parts if year_first else new_parts[::-1])
+    for order in (("year", "month", "day"),) if len(parts[0]) == 4 else (("day", "month", "year"), ("month", "day", "year")):
+        try:
+            number = (date(**dict(zip(order, map(int, parts)))) - FIRST_DAY).days
+        except ValueError:
+            continue
+        if not 0 <= number < DAYS:
+            return None
+        while True:
+            number = move(number, DAYS, "date")
+            new = FIRST_DAY + timedelta(number)
+            new_parts = [f"{getattr(new, name):0{len(part)}}" for name, part in zip(order, parts)]
+            if [*map(len, new_parts)] == [*map(len, parts)] and (order[0] != "month" or new.day > 12):
+                return mark.join(new_parts)
+    return None
 
 
 def _mail(text: str, move: Permutation) -> str:
@@ -145,7 +150,7 @@ def _mail(text: str, move: Permutation) -> str:
 _DETECTORS = (
     ("mail", r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+", _mail),
     ("address", r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])", _address),
-    ("date", r"(?<![\w/.-])(?:[0-9]{4}([-/.])[0-9]{2}\1[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\2[0-9]{4})(?![\w]|[-/.][0-9])", _date),
+    ("date", r"(?<![\w/.-])(?:[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\2[0-9]{4})(?:(?=[Tt][0-9]{2})|(?![\w]|[-/.][0-9]))", _date),
     ("card", r"(?<![\w.+-])[0-9](?:[ -]?[0-9]){12,}(?![\w]|-[0-9])", _card),
     ("phone", r"(?<!\w)(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?!\w)", _number),
     ("phone", r"(?<!\w)\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?!\w)", _number),

@@ -155,6 +155,17 @@ def test_card_numbers_beside_other_numbers():
             assert pseudonyms.pseudonymise(text.format(card, card), b"k") == (text.format(new, new), text.count("{}"))
 
 
+def test_dates_of_every_order_and_length():
+    def undo(text):
+        return pseudonyms._date(text, lambda value, size, kind: pseudonyms.restore(value, size, b"k", kind))
+
+    for day in ("12/31/1999", "31/12/1999", "3/7/1984", "3/17/1984", "1984-3-17", "03.07.1984", "1984-03-07"):
+        new, n = pseudonyms.pseudonymise(f"on {day}, {day}T10:00", b"k")
+        moved = new[3 : 3 + len(day)]
+        assert n == 2 and moved != day and new == f"on {moved}, {moved}T10:00" and undo(moved) == day
+    assert pseudonyms.pseudonymise("not 13/13/1999 or 2/30/1999", b"k")[1] == 0
+
+
 def test_language_is_learnt_and_undetermined_without_letters(spark):
     rng = random.Random(4)
     syllables = {"en": "the ing and er th", "de": "der ein sch ung ich", "fr": "eau les que oux tre", "es": "ción los ado que ñas"}
