@@ -71,8 +71,11 @@ def find_secrets(text: str) -> Iterator[tuple[str, int, int]]:
         before = bisect_left(starts, end)
         if before and reached[before - 1] > start:
             continue
-        around = text[max(0, start - SURROUNDINGS) : start] + " " + text[end : end + SURROUNDINGS]
-        if marginal_bytes(m[1], around) >= NOVELTY * (end - start):
+        # Only other text can make a string cheap, not copies of it, whole or cut off at the edge.
+        reach, blank = SURROUNDINGS + end - start, " " * (end - start)
+        left = text[max(0, start - reach) : start].replace(m[1], blank)[-SURROUNDINGS:]
+        right = text[end : end + reach].replace(m[1], blank)[:SURROUNDINGS]
+        if marginal_bytes(m[1], f"{left} {right}") >= NOVELTY * (end - start):
             yield "novel", start, end
 
 

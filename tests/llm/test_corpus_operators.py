@@ -134,6 +134,14 @@ def test_secrets(spark):
     assert [s.kind for s in found[0].secrets] == ["assign", "access", "hex", "novel"] and found[1].secrets == []
 
 
+def test_secrets_used_more_than_once():
+    rng = random.Random(3)
+    made_up = "".join(rng.choice("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghjkmnpqrstuvwxyz23456789") for _ in range(40))
+    for between in (1, 380):  # the second time with a copy that the edge of the surroundings cuts
+        text = f"Authorization: Bearer {made_up}\n{'-' * between}\nAuthorization: Bearer {made_up}"
+        assert [text[a:b] for _, a, b in secrets.find_secrets(text)] == [made_up] * 2
+
+
 def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     for size in (1, 2, 10, 97, 1000):
         moved = [pseudonyms.permute(i, size, b"k") for i in range(size)]
