@@ -17,7 +17,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from caselake.llm.tables import saved
+from caselake.llm.tables import remember_only, saved
 
 #: Language codes by family. Other codes are families of their own.
 FAMILIES = {
@@ -123,6 +123,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def features(texts: pd.Series) -> pd.Series:
+        remember_only(None)
         return texts.map(trigram_features)
 
     @F.pandas_udf("string")
@@ -150,6 +151,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
+        remember_only(None)
         blocks = [model.predict(texts.iloc[i : i + 500]) for i in range(0, len(texts), 500)]
         return pd.concat(blocks, ignore_index=True) if blocks else model.predict(texts)
 

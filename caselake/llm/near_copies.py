@@ -16,7 +16,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import merge
 from itertools import groupby
 from math import log2
@@ -27,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from caselake.llm.components import connected_components
-from caselake.llm.tables import saved
+from caselake.llm.tables import remember_only, saved
 
 WORDS = 5
 #: Two documents link when 100 * intersection >= PERCENT * union.
@@ -55,11 +54,6 @@ class _WordHashes(dict):
         return value
 
 
-@lru_cache(maxsize=1)
-def _word_hashes() -> _WordHashes:
-    return _WordHashes()
-
-
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(31))) * _ODD
     return values ^ (values >> np.uint64(29))
@@ -68,7 +62,7 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of the text's shingles. Only A-Z are lower-cased, and words end at
     ASCII white space. A text of fewer words is one shingle, one without words has none."""
-    known, parts, start = _word_hashes(), [], 0
+    known, parts, start = remember_only(_WordHashes), [], 0
     while start < len(text or ""):
         end = start + BLOCK_CHARS
         while end < len(text) and text[end] not in " \n":

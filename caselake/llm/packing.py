@@ -9,103 +9,20 @@ and finished with sequences whose lengths are powers of two, which need no paddi
 
 from __future__ import annotations
 
-import os
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from caselake.llm.tokens import word_tokenizer
+
 #: Tokens that a task packs at a time, which bounds its memory.
 GROUP_TOKENS = 1 << 22
-#: Characters that are tokenised at a time.
-BLOCK_CHARS = 1 << 20
-#: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 1 << 20
 #: Free tokens up to which a sequence counts as full.
 SPARE = 16
-#: ASCII punctuation that the tokeniser splits off the end of a word as one piece.
-TAIL = b"!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
-
-
-class WordTokenizer:
-    """Token ids by a BPE tokeniser file whose pieces never span white space.
-
-    Splitting at ASCII white space first gives the same ids as tokenising the whole text, and
-    each distinct word has to be tokenised only once.
-    """
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        ends = {i for piece, i in self._tokenizer.get_vocab().items() if piece.endswith("</w>")}
-        self._ends_word = np.isin(np.arange(self._tokenizer.get_vocab_size()), list(ends))
-        self._ids: dict[bytes, bytes] = {}
-        self._pieces: dict[bytes, bytes] = {b"": b""}
-
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast([x.decode() for x in words], add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def _learn_pieces(self, pieces: list[bytes]) -> None:
-        """Words of a single piece each are tokenised as one text, which is cut at word ends."""
-        text = b" ".join(pieces).decode()
-        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        cuts = (4 * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist() if len(ids) else []
-        if len(cuts) == len(pieces):
-            held = ids.tobytes()
-            self._pieces.update((p, held[a:b]) for p, a, b in zip(pieces, [0, *cuts], cuts))
-        else:
-            self._pieces.update(zip(pieces, self._encode(pieces)))
-
-    def _learn(self, words: set[bytes]) -> None:
-        split, others = [], []
-        for word in words:
-            stem = word.rstrip(TAIL)
-            tail = word[len(stem) :]
-            if stem.isalpha():
-                split.append((word, stem.lower(), tail))
-            elif stem.decode().isalpha():
-                split.append((word, stem, tail))
-            else:
-                others.append(word)
-        new = {x for _, stem, tail in split for x in (stem, tail) if x not in self._pieces}
-        if new:
-            self._learn_pieces(list(new))
-        pieces = self._pieces
-        self._ids.update((word, pieces[stem] + pieces[tail]) for word, stem, tail in split)
-        self._ids.update(zip(others, self._encode(others)))
-
-    def _encode_block(self, words: list[bytes]) -> bytes:
-        ids = self._ids
-        if unknown := {w for w in words if w not in ids}:
-            if len(ids) + len(unknown) > REMEMBERED_WORDS:
-                ids.clear()
-                self._pieces = {b"": b""}
-                unknown = set(words)
-            self._learn(unknown)
-        return b"".join(map(ids.__getitem__, words))
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of the whole text, a block of words at a time."""
-        parts, start = [], 0
-        while start < len(text):
-            end = start + BLOCK_CHARS
-            while end < len(text) and text[end] not in " \n":
-                end += 1
-            parts.append(self._encode_block(text[start:end].encode().split()))
-            start = end
-        return np.frombuffer(b"".join(parts), "<u4")
-
-
-@lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> WordTokenizer:
-    """Kept for the life of the Python worker, with the words it has met."""
-    return WordTokenizer(path)
 
 
 def first_fit_decreasing(lengths: list[int], capacity: int) -> list[int]:
@@ -149,24 +66,32 @@ def _recut(parts: list[tuple[int, int, int]], capacity: int) -> Iterator[list[tu
         yield sequence
 
 
-def pack_group(lengths: list[int], capacity: int) -> Iterator[list[tuple[int, int, int]]]:
-    """Sequences as lists of pieces (document number, start, length) that cover all tokens."""
-    rests = []
+def pack_group(lengths: list[int], capacity: int, ids: list | None = None) -> Iterator[list[tuple[int, int, int]]]:
+    """Sequences as lists of pieces (document number, start, length) that cover all tokens.
+
+    Documents with the same one of ``ids`` are copies, which are packed one set after the other,
+    so that a sequence only holds two of them where nothing else fills it.
+    """
+    rests, met = defaultdict(list), Counter()
     for doc, length in enumerate(lengths):
         whole = length - length % capacity
         for start in range(0, whole, capacity):
             yield [(doc, start, capacity)]
         if length > whole:
-            rests.append((doc, whole, length - whole))
-    sequences: dict[int, list[tuple[int, int, int]]] = {}
-    for part, place in zip(rests, first_fit_decreasing([x[2] for x in rests], capacity)):
-        sequences.setdefault(place, []).append(part)
+            copy = met[ids[doc]] if ids and ids[doc] is not None else 0
+            rests[copy].append((doc, whole, length - whole))
+        if ids:
+            met[ids[doc]] += 1
     loose = []
-    for sequence in sequences.values():
-        if sum(x[2] for x in sequence) >= capacity - SPARE:
-            yield sequence
-        else:
-            loose += sequence
+    for parts in rests.values():
+        sequences = defaultdict(list)
+        for part, place in zip(parts, first_fit_decreasing([x[2] for x in parts], capacity)):
+            sequences[place].append(part)
+        for sequence in sequences.values():
+            if sum(x[2] for x in sequence) >= capacity - SPARE:
+                yield sequence
+            else:
+                loose += sequence
     yield from _recut(loose, capacity)
 
 
@@ -194,13 +119,13 @@ def pack(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_file)
+        tokenizer = word_tokenizer(tokenizer_file, keeps_space=False)
         next_id = TaskContext.get().partitionId() << 40
 
         def packed(ids: list, tokens: list[np.ndarray]) -> pa.RecordBatch:
             nonlocal next_id
             rows = []
-            for sequence in pack_group([len(x) for x in tokens], sequence_tokens):
+            for sequence in pack_group([len(x) for x in tokens], sequence_tokens, ids):
                 offset = 0
                 for doc, start, length in sequence:
                     piece = tokens[doc][start : start + length].tobytes()
@@ -215,9 +140,10 @@ def pack(
         ids, tokens, held = [], [], 0
         for batch in batches:
             ids_type = batch.column(0).type
-            for key, text in zip(batch.column(0), batch.column(1)):
+            texts = (text.as_py() or "" for text in batch.column(1))
+            for key, found in zip(batch.column(0), tokenizer.encode(texts)):
                 ids.append(key.as_py())
-                tokens.append(np.append(tokenizer.encode(text.as_py() or ""), np.array([end_id], "<u4")))
+                tokens.append(np.append(found, np.array([end_id], "<u4")))
                 held += len(tokens[-1])
                 if held >= GROUP_TOKENS:
                     yield packed(ids, tokens)
@@ -225,7 +151,9 @@ def pack(
         if tokens:
             yield packed(ids, tokens)
 
-    # A seeded order, the same in every attempt of a task, makes the groups random.
-    rows = docs.select(F.col(id_col), F.col(text_col), F.xxhash64(F.lit(seed), id_col, text_col).alias("place"))
+    # A seeded order, the same in every attempt of a task, makes the groups random. The row's own
+    # number keeps repeated rows apart.
+    place = F.xxhash64(F.lit(seed), id_col, text_col, F.monotonically_increasing_id())
+    rows = docs.select(F.col(id_col), F.col(text_col), place.alias("place"))
     rows = rows.repartition("place").sortWithinPartitions("place")
     return rows.select(id_col, text_col).mapInArrow(run, schema)

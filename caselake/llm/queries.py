@@ -6,9 +6,11 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from caselake.llm import exact_copies, language, mixture, near_copies, packing, pseudonyms, secrets, vector_search, web_pages
+from caselake.session import work_dir
+from caselake.llm import exact_copies, language, mixture, near_copies, packing, pseudonyms, secrets, token_files, vector_search, web_pages
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 MIXTURE_LEVELS = ["domain", "lang", "source"]
 #: Weights of domains and languages in the training mixture; everything else weighs 1.
 MIXTURE_WEIGHTS = {("crawl",): 2.0, ("curated",): 1.0, ("crawl", "en"): 2.0, ("curated", "en"): 2.0}
@@ -20,8 +22,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_file(name: str = TOKENIZER_FILE) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,3 +111,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document its number of shingles and its component of near copies."""
     return near_copies.near_copy_components(_table(spark, folder, "documents"))
+
+
+def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as token files and read back, with a CRC-32 of their ids."""
+    path = work_dir(spark, "token-files")
+    token_files.write_token_files(_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER_FILE), path)
+    found = token_files.read_documents(spark, path)
+    return found.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, functions as F
 
 from caselake.session import work_dir
@@ -32,3 +35,18 @@ def small_side(df: DataFrame) -> DataFrame:
     Meant for saved tables, whose row count comes from the file footers.
     """
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+_remembered: list[tuple[Any, Any]] = []
+
+
+def remember_only(make: Callable | None, *arguments: Any) -> Any:
+    """``make(*arguments)``, kept for later tasks of this Python worker until another one is asked for.
+
+    Workers outlive their jobs, so what one operator remembers would stay while others run.
+    Without ``make``, only forgets.
+    """
+    if not _remembered or _remembered[0][0] != (make, arguments):
+        _remembered.clear()
+        _remembered.append(((make, arguments), make(*arguments) if make else None))
+    return _remembered[0][1]

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from caselake.llm import chat, components, exact_copies, language, mixture, near_copies, packing, pseudonyms, secrets, vector_search, web_pages
+from caselake.llm import chat, components, exact_copies, language, mixture, near_copies, packing, pseudonyms, secrets, tokens, vector_search, web_pages
 
 DOCS = "doc_id long, text string, row string, digest string, place string, id string, n long"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -49,7 +49,7 @@ def test_packing_covers_every_token_once(spark):
     rng = random.Random(1)
     texts = ODD_TEXTS + [" ".join(words(rng, n)) for n in (3, 700, 5000, 40, 41)] + ["It's <|endoftext|> ΟΔΟΣ, \xa0É́ 12ab!"]
     rows = packing.pack(documents(spark, texts), TOKENIZER, sequence_tokens=256).collect()
-    tokenizer = packing.word_tokenizer(TOKENIZER)._tokenizer
+    tokenizer = tokens.WordTokenizer(TOKENIZER, False)._tokenizer
     for i, text in enumerate(texts):
         want = tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)[0].ids + [2]
         pieces = sorted((r.start, r.length, bytes(r.ids)) for r in rows if r.doc_id == i)
@@ -67,6 +67,24 @@ def test_packing_covers_every_token_once(spark):
     assert sum(256 - n for n in lengths if n & (n - 1)) <= 0.07 * sum(lengths)
 
 
+def test_repeated_documents_are_packed_apart(spark):
+    docs = documents(spark, [" ".join(words(random.Random(i), 60)) for i in range(200)])
+    rows = packing.pack(docs.union(docs).union(docs), TOKENIZER, sequence_tokens=1024).collect()
+    together = Counter((r.doc_id, r.sequence_id) for r in rows if r.start == 0)
+    assert sum(n > 1 for n in together.values()) < 30
+
+
+def test_words_have_the_ids_they_have_in_the_whole_text():
+    rng = random.Random(8)
+    usual = [*"abcdeXYZİßΣσ    \n\n\t.,!'<|>12\x1c\xa0é", "\u0307", "'s", "<|endoftext|>", "  ", " \n"]
+    unusual = [chr(c) for c in range(1, 0x3000)]
+    texts = ["ALİ, ALİ", "x" * 400_000, "a b " * 100_000, *("".join(rng.choices(rng.choice([usual, unusual]), k=rng.randrange(40))) for _ in range(5000))]
+    for file, keeps_space in (("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)):
+        made = tokens.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], file), keeps_space)
+        want = made._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        assert [x.tolist() for x in made.encode(texts)] == [x.ids for x in want]
+
+
 def test_first_fit_decreasing_equals_a_plain_search():
     rng = random.Random(2)
     lengths = [rng.randint(1, 100) for _ in range(300)]
