@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from caselake.session import work_dir
-from caselake.llm import exact_copies, language, mixture, near_copies, packing, pseudonyms, secrets, token_files, vector_search, web_pages
+from caselake.llm import exact_copies, language, mixture, near_copies, packing, phrases, pseudonyms, secrets, token_files, vector_search, web_pages
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -119,3 +119,8 @@ def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER_FILE), path)
     found = token_files.read_documents(spark, path)
     return found.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best phrases of each language of the documents."""
+    return phrases.best_phrases(_table(spark, folder, "documents"))
