@@ -79,3 +79,45 @@ def prediction_quality_by_run(parts: DataFrame, predictions: DataFrame) -> DataF
     return (counted.withColumn("accuracy", F.try_divide(right + F.col("true_negatives"), F.col("rows")))
             .withColumn("precision", F.try_divide(right, right + F.col("false_positives")))
             .withColumn("recall", F.try_divide(right, right + F.col("false_negatives"))))
+
+
+def compare_stores(lake: DataFrame, db: DataFrame, key: str = "id_de_caso",
+                   ignored: str = "proceso_etl_timestamp") -> DataFrame:
+    """The distinct rows of two copies of a table: its columns, ``in_lake`` and ``in_db``.
+
+    Rows are equal when all columns but ``ignored`` are, NULL equal to NULL. ``ignored`` keeps the
+    greatest value that the lake has for the row, else that of the database.
+    """
+    columns = [c for c in lake.columns if c != ignored]
+    sides = lake.withColumn("in_lake", F.lit(1)).unionByName(db.select(lake.columns).withColumn("in_lake", F.lit(0)))
+    newest = F.max(F.struct("in_lake", ignored)).getField(ignored)
+    return sides.groupBy(*columns).agg(
+        newest.alias(ignored), F.max("in_lake").alias("in_lake"), F.max(1 - F.col("in_lake")).alias("in_db"))
+
+
+def disagreements(rows: DataFrame, key: str = "id_de_caso", ignored: str = "proceso_etl_timestamp") -> DataFrame:
+    """Cases whose rows differ between the stores, from ``compare_stores``.
+
+    Columns: ``key``, issue ('lake_only', 'db_only' or 'differs'), lake_rows, db_rows,
+    shared_rows, and conflicts: for 'differs', the columns in which the stores have no value in
+    common. Values are compared column by column, so a case with very many rows needs no room.
+    """
+    count = lambda condition: F.count_if(condition).alias
+    lake, db = F.col("in_lake") == 1, F.col("in_db") == 1
+    cases = rows.groupBy(key).agg(count(lake)("lake_rows"), count(db)("db_rows"), count(lake & db)("shared_rows"))
+    cases = cases.filter("shared_rows < lake_rows OR shared_rows < db_rows")
+    issue = F.when(F.col("db_rows") == 0, "lake_only").when(F.col("lake_rows") == 0, "db_only").otherwise("differs")
+    cases = cases.withColumn("issue", issue)
+
+    compared = [c for c in rows.columns if c not in (key, ignored, "in_lake", "in_db")]
+    value = lambda c: F.col(c).cast("string")
+    values = F.explode(F.array(*[F.struct(F.lit(i).alias("place"), F.lit(c).alias("column"), value(c).alias("value"))
+                                 for i, c in enumerate(compared)]))
+    differing = rows.join(cases.filter("issue = 'differs'").select(key), key, "left_semi")
+    held = differing.select(key, "in_lake", "in_db", values.alias("v")).groupBy(key, "v").agg(
+        (F.max("in_lake") + F.max("in_db") == 2).alias("common"))
+    apart = held.groupBy(key, "v.place", "v.column").agg(F.max("common").alias("common")).filter("NOT common")
+    conflicts = F.transform(F.array_sort(F.collect_list(F.struct("place", "column"))), lambda c: c["column"])
+    found = cases.join(apart.groupBy(key).agg(conflicts.alias("conflicts")), key, "left")
+    return found.select(key, "issue", "lake_rows", "db_rows", "shared_rows",
+                        F.coalesce("conflicts", F.array().cast("array<string>")).alias("conflicts"))

@@ -6,7 +6,8 @@
 - ``describe_and_encode``: combined table -> two status summaries and a one-hot encoding.
 - ``predict_outcome``: trusted cases -> recovery model, test AUC, predictions CSV.
 - ``ingest_audit``: ingest calls + raw files -> control log and error log.
-- ``upsert_case_state``: raw batches -> current-state table keyed by case id.
+- ``upsert_case_state``, ``merge_landed_files``: raw batches or JSON files -> current-state table keyed by case id.
+- ``etl_new_batches``: new raw batches only -> trusted table, rewriting only their months.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from caselake.operators import clean, combine, ml, summaries
+from caselake.operators import clean, combine, comparison, ml, summaries
 from caselake.operators.history import BATCH, CASE, STATE_COLUMNS
-from caselake.schemas import DB_CASE_COLUMNS, MISSING_STATUS, PREDICTION_COLUMNS, RAW_CASE_SCHEMA
+from caselake.schemas import DB_CASE_COLUMNS, FEED_FIELDS, MISSING_STATUS, PREDICTION_COLUMNS, RAW_CASE_COLUMNS
 from caselake.session import reliable_checkpoint, use_utc
 from caselake.sources import jdbc, lake, raw_zone
+from caselake.sources.commits import CommitLog
+from caselake.sources.state_table import StateTable
 
 
 def fixed_run_ts(run_ts=None) -> dt.datetime:
@@ -200,98 +202,111 @@ def ingest_audit(spark: SparkSession, attempts: DataFrame, raw_files: DataFrame,
     return audit.drop("audit_run_ts")
 
 
-# ---------------------------------------------------------------- current-state table
+# ---------------------------------------------------------------- current-state tables
 
-def _state_schema() -> T.StructType:
-    """Case id, the whole winning raw row, and a hash of each batch that delivered the case."""
-    row = T.StructType([T.StructField(BATCH, T.StringType())] + [f for f in RAW_CASE_SCHEMA if f.name != BATCH])
-    return T.StructType([T.StructField(CASE, T.StringType()), T.StructField("row", row),
-                         T.StructField("batches", T.ArrayType(T.LongType()))])
+def case_state_table(spark: SparkSession, state_dir: str) -> StateTable:
+    """The current-state table of raw case rows."""
+    return StateTable(spark, state_dir, CASE, BATCH, [c for c in RAW_CASE_COLUMNS if c != BATCH])
 
 
-_COMMIT = "_COMMITTED"
-
+def read_case_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current-state table as of the latest merge."""
+    return case_state_table(spark, state_dir).read(STATE_COLUMNS)
 
-def _committed_version(spark: SparkSession, state_dir: str) -> str | None:
-    """Folder of the latest committed state version, or None before the first merge."""
-    marks = [uri for uri, _, _ in _list_markers(spark, state_dir)]
-    if not marks:
-        return None
-    best = max(marks, key=lambda u: int(u.rsplit("/", 2)[-2].split("-")[0][1:]))
-    return best.rsplit("/", 1)[0]
 
+def upsert_case_state(spark: SparkSession, state_dir: str, batch_rows: DataFrame, batches=None) -> DataFrame:
+    """Merge raw rows, whole batches or pieces of them, into the table at ``state_dir``.
 
-def _list_markers(spark: SparkSession, state_dir: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        if st.isDirectory():
-            mark = jvm.org.apache.hadoop.fs.Path(st.getPath(), _COMMIT)
-            if fs.exists(mark):
-                out.append((mark.toString(), 0, 0))
-    return out
+    Repeating a run changes nothing, and a stopped run leaves the table as it was. A merge
+    writes in proportion to its rows. Of two writers at once, the later one fails.
+    """
+    case_state_table(spark, state_dir).merge(batch_rows, batches)
+    return read_case_state(spark, state_dir)
 
 
-def _write_marker(spark: SparkSession, folder: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    mark = jvm.org.apache.hadoop.fs.Path(f"{folder}/{_COMMIT}")
-    mark.getFileSystem(conf).create(mark, False).close()
+def merge_landed_files(spark: SparkSession, zone: str, state_dir: str, max_files: int | None = None) -> dict:
+    """Merge JSON files of the raw zone that no earlier run took into a current-state table.
 
+    Files count in the order of their names, in whatever order they arrive. Those that are empty
+    or unreadable hold no cases and are reported by name in ``{state_dir}/unreadable`` and in the
+    result, beside the names of all files taken. Records without a case id are left out.
+    """
+    table = json_state_table(spark, state_dir)
+    done = set(table.batches())
+    files = sorted(name for name in raw_zone.file_names(spark, zone) if name not in done)[:max_files]
+    if not files:
+        return {"files": [], "unreadable": []}
+    records, unreadable = raw_zone.read_raw_zone(spark, zone, only=files)
+    unreadable.write.mode("append").parquet(f"{state_dir.rstrip('/')}/unreadable")
+    table.merge(records.filter(F.col(CASE).isNotNull()), files)
+    return {"files": files, "unreadable": sorted(r["path"] for r in unreadable.collect())}
 
-def _stored_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    current = _committed_version(spark, state_dir)
-    if current is None:
-        return spark.createDataFrame([], _state_schema())
-    return spark.read.schema(_state_schema()).parquet(f"{current}/state")
 
+def json_state_table(spark: SparkSession, state_dir: str) -> StateTable:
+    """The current-state table of records read from JSON files, by file name."""
+    return StateTable(spark, state_dir, CASE, "path", FEED_FIELDS)
 
-def read_case_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current-state table as of the latest committed merge."""
-    return _stored_state(spark, state_dir).select(
-        CASE, *[F.col("row").getField(c).alias(c) for c in [BATCH] + STATE_COLUMNS],
-        F.size("batches").cast("bigint").alias("versions"))
 
+# ---------------------------------------------------------------- incremental trusted table
 
-def merged_batches(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Names of the batches merged so far."""
-    current = _committed_version(spark, state_dir)
-    if current is None:
-        return spark.createDataFrame([], "source_file string")
-    return spark.read.schema("source_file string").parquet(f"{current}/batches")
+def read_trusted(spark: SparkSession, trusted_dir: str) -> DataFrame:
+    """The trusted table kept by ``etl_new_batches``."""
+    months = CommitLog(spark, trusted_dir).latest()[1]["months"]
+    root = trusted_dir.rstrip("/")
+    folders = [f"{root}/run={run}/{month}" for month, run in months.items()]
+    return spark.read.option("basePath", root).parquet(*folders).drop("run")
 
 
-def merge_case_state(state: DataFrame, raw: DataFrame) -> DataFrame:
-    """Merge raw rows into the stored state of each case.
+def etl_new_batches(raw: DataFrame, trusted_dir: str, run_ts=None, max_batches: int | None = None) -> dict:
+    """Bring the trusted table up to date with the raw batches that no earlier run took.
 
-    The greatest row wins: that of the latest batch, and within a batch the one whose columns,
-    compared in table order, are greatest. The batches of a case are kept as a set. So rows may
-    come in any order, in any number of pieces and repeatedly, and give the same state.
+    Only the new batches' rows are read, apart from their names, and only the months that they
+    report on are written again. The table's log names the batches taken and the live folder of
+    each month, so a stopped or repeated run neither doubles nor loses a row. Returns the names
+    of the batches taken and the months written.
+    """
+    spark = raw.sparkSession
+    use_utc(spark)
+    log = CommitLog(spark, trusted_dir)
+    number, content = log.latest()
+    done, months = content.get("batches", []), content.get("months", {})
+    names = {r[0] for r in raw.select(BATCH).distinct().collect()} - set(done)
+    new = sorted(names)[:max_batches]
+    if not new:
+        return {"batches": [], "months": []}
+    rows = reliable_checkpoint(clean.valid_cases(raw.filter(F.col(BATCH).isin(new)), fixed_run_ts(run_ts)))
+    root, run, parts = trusted_dir.rstrip("/"), uuid.uuid4().hex[:12], ["año", "mes"]
+    touched = [f"año={r[0]}/mes={r[1]}" for r in rows.select(*parts).distinct().collect()]
+    if earlier := [f"{root}/run={months[month]}/{month}" for month in touched if month in months]:
+        kept = spark.read.option("basePath", root).parquet(*earlier).drop("run")
+        rows = rows.unionByName(kept)
+    if touched:
+        lake.write_partitioned(rows, f"{root}/run={run}", parts)
+    log.add(number, {"batches": [*done, *new], "months": months | dict.fromkeys(touched, run)})
+    return {"batches": new, "months": sorted(touched)}
+
+
+# ---------------------------------------------------------------- model choice, comparison of stores
+
+def choose_outcome_model(rows: DataFrame, model_path: str) -> DataFrame:
+    """Cross-validate the encodings of the outcome model and save the better one, fitted on all rows.
+
+    ``rows`` has the case id, the model's inputs and the label. Returns one row per encoding and
+    fold: encoding, fold, test_rows, auc. Without any ROC area the first encoding is kept.
     """
-    order = [BATCH] + [f.name for f in RAW_CASE_SCHEMA if f.name != BATCH]
-    new = raw.groupBy(CASE).agg(F.max(F.struct(*order)).alias("row"),
-                                F.collect_set(F.xxhash64(BATCH)).alias("batches"))
-    batches = F.array_distinct(F.flatten(F.collect_list("batches")))
-    return state.unionByName(new).groupBy(CASE).agg(F.max("row").alias("row"), batches.alias("batches"))
+    results = ml.cross_validate(rows.withColumn("fold", ml.keyed_fold()))
+    areas = {e: [r[3] for r in results if r[0] == e and r[3] is not None] for e in ml.ENCODINGS}
+    best = max(ml.ENCODINGS, key=lambda e: sum(areas[e]) / len(areas[e]) if areas[e] else 0.0)
+    if results:
+        ml.fit_encoded(ml.weighted_combinations(rows), best).save(model_path)
+    return rows.sparkSession.createDataFrame(results, "encoding string, fold int, test_rows bigint, auc double")
 
 
-def upsert_case_state(spark: SparkSession, state_dir: str, batch_rows: DataFrame) -> DataFrame:
-    """Merge raw rows, whole batches or pieces of them, into the table at ``state_dir``.
+def reconcile_lake_and_db(lake_rows: DataFrame, db_rows: DataFrame, missing_path: str) -> DataFrame:
+    """Cases on which the trusted table and the case database disagree; see ``disagreements``.
 
-    Repeating a run changes nothing. Each merge writes a new version folder and commits it with
-    a marker written last; a run stopped before the marker leaves the previous version current.
-    There must be one writer at a time: of two merges at once, one would be lost.
+    Writes the distinct lake rows that the database lacks to ``missing_path``, ready to append.
     """
-    names = batch_rows.select(BATCH).distinct()
-    current = _committed_version(spark, state_dir)
-    n = 0 if current is None else int(current.rsplit("/", 1)[-1].split("-")[0][1:]) + 1
-    folder = f"{state_dir.rstrip('/')}/v{n}-{uuid.uuid4().hex[:8]}"
-    merge_case_state(_stored_state(spark, state_dir), batch_rows).write.parquet(f"{folder}/state")
-    merged_batches(spark, state_dir).union(names).distinct().write.parquet(f"{folder}/batches")
-    _write_marker(spark, folder)
-    return read_case_state(spark, state_dir)
+    rows = reliable_checkpoint(comparison.compare_stores(lake_rows, db_rows))
+    lake.write_parquet(rows.filter("in_lake = 1 AND in_db = 0").select(lake_rows.columns), missing_path)
+    return comparison.disagreements(rows)

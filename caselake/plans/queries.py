@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from caselake.functions import parse_age, parse_timestamp
 from caselake.operators import approx, clean, combine, comparison, history, ml, profiling, summaries
 from caselake.plans import jobs
-from caselake.schemas import RAW_CASE_COLUMNS
+from caselake.schemas import RAW_CASE_COLUMNS, RAW_CASE_SCHEMA
 from caselake.session import use_utc, work_dir
 from caselake.sources import exports, lake, raw_zone
 from caselake.streaming import cases as streaming
@@ -210,12 +210,14 @@ def latest_case_state(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_case_state(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the raw batches into a keyed current-state table, one run for each batch in
     landing order, and return the final table."""
-    raw = _raw(spark, folder)
-    state_dir = work_dir(spark, "case_state")
-    names = sorted(r[0] for r in raw.select("source_file").distinct().collect())
-    for name in names:
-        jobs.upsert_case_state(spark, state_dir, raw.filter(F.col("source_file") == name))
-    return jobs.read_case_state(spark, state_dir)
+    raw, landed = _raw(spark, folder), work_dir(spark, "landed_batches")
+    # One folder per batch, as they land, so that each run reads its own batch only.
+    lake.write_partitioned(raw, landed, ["source_file"])
+    batches = lake.read_parquet(spark, landed, RAW_CASE_SCHEMA)
+    table = jobs.case_state_table(spark, work_dir(spark, "case_state"))
+    for name in sorted(r[0] for r in raw.select("source_file").distinct().collect()):
+        table.merge(batches.filter(F.col("source_file") == name), [name])
+    return jobs.read_case_state(spark, table.path)
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,3 +435,35 @@ def stream_weekly_cases_watermarked(spark: SparkSession, folder: str) -> DataFra
                                        "14 days", QUERY_RUN_TS)
     return spark.read.schema("week_start date, week_end date, departamento_nom string, cases bigint") \
         .parquet(f"{base}/sink")
+
+
+# ---------------------------------------------------------------- publishing, reconciling, choosing a model
+
+def publish_sql_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The case database table as CSV files of the refined zone, published and read by name."""
+    cases, files = _read(spark, folder, "loaded_cases"), work_dir(spark, "published_cases")
+    lake.write_publishable_csv(cases, files, ["anio", "mes"])
+    lake.publish_table(spark, "published_cases", files, cases.schema, ["anio", "mes"])
+    return spark.sql(f"SELECT {', '.join(cases.columns)} FROM published_cases")
+
+
+def reconcile_lake_and_db(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases on which the trusted table and the case database table disagree."""
+    return jobs.reconcile_lake_and_db(jobs.to_db_rows(_valid(spark, folder)), _read(spark, folder, "loaded_cases"),
+                                      work_dir(spark, "missing_in_db"))
+
+
+def cross_validate_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC area of the outcome model per encoding of its categories and fold; saves the better model."""
+    return jobs.choose_outcome_model(_model_rows(spark, folder).drop("split"), work_dir(spark, "outcome_model"))
+
+
+def incremental_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """The trusted table after runs that each took the raw batches landed since the last one."""
+    raw, trusted = _raw(spark, folder), work_dir(spark, "trusted_incremental")
+    per_run = -(-raw.select("source_file").distinct().count() // 4) or 1
+    while jobs.etl_new_batches(raw, trusted, QUERY_RUN_TS, per_run)["batches"]:
+        pass
+    return jobs.read_trusted(spark, trusted).select(
+        "id_de_caso", "fecha_reporte_web", "edad", "departamento_nom", "ciudad_municipio_nom", "estado",
+        "recuperado", "source_file", F.col("año").cast("int").alias("anio"), F.col("mes").cast("int").alias("mes"))

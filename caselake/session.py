@@ -86,3 +86,23 @@ def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of a path, as Spark reports it in ``_metadata.file_path``."""
     fs, jpath = _fs(spark, path)
     return fs.makeQualified(jpath).toString()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that must not exist yet; of several writers one succeeds."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.create(jpath, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

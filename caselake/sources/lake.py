@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +78,47 @@ def save_clustered(df: DataFrame, name: str, buckets: int, bucket_cols, partitio
 def project(df: DataFrame, *cols: str) -> DataFrame:
     """Keep the named columns in the given order."""
     return df.select(*[F.col(c) for c in cols])
+
+
+#: Stands for NULL in published CSV files: a private-use character, as texts may hold any other.
+CSV_NULL = ""
+
+#: CSV that gives back every text as it was: quotes are doubled, backslashes mean themselves, line
+#: breaks and outer spaces stay, and NULL differs from an empty text.
+CSV_DIALECT = {
+    "header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": CSV_NULL,
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "mode": "FAILFAST",
+}
+
+
+def publish_table(spark: SparkSession, name: str, path: str, schema: T.StructType | None = None,
+                  partition_cols=(), source: str = "csv", options: dict | None = None) -> DataFrame:
+    """Make a folder of files a SQL table that analysts can query by ``name``.
+
+    CSV files are read in ``CSV_DIALECT`` unless ``options`` are given. Without a ``schema`` it is
+    detected from the files. Publishing under a name again replaces the table, so none of its
+    earlier rows stay; the earlier files are kept. The table has the columns of ``schema``, those
+    that partition it last.
+    """
+    options = dict(CSV_DIALECT if options is None and source == "csv" else options or {})
+    if schema is None:
+        schema = spark.read.format(source).options(inferSchema="true", **options).load(path).schema
+    columns = [f for f in schema if f.name not in partition_cols] + [schema[c] for c in partition_cols]
+    quoted = lambda names: ", ".join(f"`{c}`" for c in names)
+    text = lambda value: "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in columns)}) USING {source}"
+              + (f" OPTIONS ({', '.join(f'{text(k)} {text(v)}' for k, v in options.items())})" if options else "")
+              + (f" PARTITIONED BY ({quoted(partition_cols)})" if partition_cols else "")
+              + f" LOCATION {text(path)}")
+    if partition_cols:
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)
+
+
+def write_publishable_csv(df: DataFrame, path: str, partition_cols=()) -> None:
+    """Write a new folder of CSV files in ``CSV_DIALECT``, laid out by ``partition_cols``."""
+    keys = [F.col(c) for c in partition_cols]
+    rows = df.hint("rebalance", *keys) if keys else df
+    rows.write.options(**CSV_DIALECT).partitionBy(*partition_cols).csv(path)
