@@ -18,7 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 ROUNDS = 8
-FIRST_DAY, DAYS = date(1900, 1, 1), 73049  # to the end of 2099
+#: First day and number of days of each period that keeps its dates: 1900 to 2099, before, after.
+PERIODS = [(date(1900, 1, 1), 73049), (date(1, 1, 1), 693595), (date(2100, 1, 1), 2885415)]
+#: Letters of a mail address that are permuted as one number.
+MAIL_LETTERS = 60
 
 
 def _feistel(value: int, size: int, key: bytes, kind: str, order: range) -> int:
@@ -111,23 +114,25 @@ def _address(text: str, move: Permutation) -> str | None:
 
 
 def _date(text: str, move: Permutation) -> str | None:
-    """Year last means day/month, or month/day if only that is a date. The new date has parts of the
-    same lengths and is read in the same order, so that it can be undone."""
+    """Year last means day/month, or month/day if only that is a date.
+
+    The new date is laid out like the old one. Its month and day have as many digits, and its day is
+    no month number unless the old one was. So it is read in the same order and can be undone, and a
+    date has one pseudonym however it is written.
+    """
     mark = re.search(r"[^0-9]", text)[0]
     parts = text.split(mark)
+    traits = lambda day: (day.month < 10, day.day < 10, day.day < 13)
     for order in (("year", "month", "day"),) if len(parts[0]) == 4 else (("day", "month", "year"), ("month", "day", "year")):
         try:
-            number = (date(**dict(zip(order, map(int, parts)))) - FIRST_DAY).days
+            new = old = date(**dict(zip(order, map(int, parts))))
         except ValueError:
             continue
-        if not 0 <= number < DAYS:
-            return None
+        first, days = next(period for period in PERIODS if 0 <= (old - period[0]).days < period[1])
         while True:
-            number = move(number, DAYS, "date")
-            new = FIRST_DAY + timedelta(number)
-            new_parts = [f"{getattr(new, name):0{len(part)}}" for name, part in zip(order, parts)]
-            if [*map(len, new_parts)] == [*map(len, parts)] and (order[0] != "month" or new.day > 12):
-                return mark.join(new_parts)
+            new = first + timedelta(move((new - first).days, days, "date"))
+            if traits(new) == traits(old):
+                return mark.join(f"{getattr(new, name):0{len(part)}}" for name, part in zip(order, parts))
     return None
 
 
@@ -136,13 +141,15 @@ def _mail(text: str, move: Permutation) -> str:
     name, _, host = text.rpartition("@")
     alphabets = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
     places = [(i, a) for i, c in enumerate(name) for a in alphabets if c in a]
-    value, size = 0, 1
-    for i, a in places:
-        value, size = value * len(a) + a.index(name[i]), size * len(a)
-    value, out = move(value, size, "mail"), list(name)
-    for i, a in reversed(places):
-        value, place = divmod(value, len(a))
-        out[i] = a[place]
+    out = list(name)
+    for start in range(0, len(places), MAIL_LETTERS):
+        piece, value, size = places[start : start + MAIL_LETTERS], 0, 1
+        for i, a in piece:
+            value, size = value * len(a) + a.index(name[i]), size * len(a)
+        value = move(value, size, f"mail{start or ''}")
+        for i, a in reversed(piece):
+            value, place = divmod(value, len(a))
+            out[i] = a[place]
     return f"{''.join(out)}@{host}"
 
 

@@ -30,6 +30,8 @@ _CONTEXT = re.compile(
     r"(?:key|secret|token|passw|credential|auth|bearer|private)[^\n]{0,40}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{20,})",
     re.IGNORECASE | re.ASCII,
 )
+#: A further candidate behind one that follows a sensitive word, as in a list of keys.
+_FURTHER = re.compile(r"[^\n]{0,40}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{20,})", re.ASCII)
 #: Words that code and configuration are full of.
 IDENTIFIERS = (
     "access account address api application array authorization aws base64 bearer boolean bucket "
@@ -55,6 +57,15 @@ def marginal_bytes(candidate: str, surroundings: str) -> int:
     return len(packer.compress(candidate.encode())) - len(packer.compress(b""))
 
 
+def _candidates(text: str) -> Iterator[re.Match]:
+    at = 0
+    while m := _CONTEXT.search(text, at):
+        while m:
+            yield m
+            at = m.end()
+            m = _FURTHER.match(text, at)
+
+
 def find_secrets(text: str) -> Iterator[tuple[str, int, int]]:
     """(kind, start, end) in code points; matches of one kind do not overlap."""
     taken = []
@@ -66,7 +77,7 @@ def find_secrets(text: str) -> Iterator[tuple[str, int, int]]:
     yield from taken
     starts = sorted(a for _, a, _ in taken)
     reached = list(accumulate((b for _, a, b in sorted(taken, key=lambda s: s[1])), max))
-    for m in _CONTEXT.finditer(text):
+    for m in _candidates(text):
         start, end = m.span(1)
         before = bisect_left(starts, end)
         if before and reached[before - 1] > start:

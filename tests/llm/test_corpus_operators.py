@@ -5,6 +5,7 @@ All texts, numbers and credentials are made up for the tests.
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -152,6 +153,13 @@ def test_secrets(spark):
     assert [s.kind for s in found[0].secrets] == ["assign", "access", "hex", "novel"] and found[1].secrets == []
 
 
+def test_several_secrets_after_one_word():
+    rng = random.Random(5)
+    made_up = ["".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghjkmnpqrstuvwxyz23456789", k=40)) for _ in range(3)]
+    text = f"api keys: {', '.join(made_up)}"
+    assert [text[a:b] for _, a, b in secrets.find_secrets(text)] == made_up
+
+
 def test_secrets_used_more_than_once():
     rng = random.Random(3)
     made_up = "".join(rng.choice("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghjkmnpqrstuvwxyz23456789") for _ in range(40))
@@ -190,6 +198,18 @@ def test_dates_of_every_order_and_length():
         moved = new[3 : 3 + len(day)]
         assert n == 2 and moved != day and new == f"on {moved}, {moved}T10:00" and undo(moved) == day
     assert pseudonyms.pseudonymise("not 13/13/1999 or 2/30/1999", b"k")[1] == 0
+    same = [re.split("[-/.]", pseudonyms.pseudonymise(day, b"k")[0]) for day in ("1984-03-07", "1984-3-7", "07.03.1984", "7/3/1984")]
+    assert len({(max(parts, key=len), *sorted(int(x) for x in parts)) for parts in same}) == 1
+    for day in ("1849-12-31", "2100-01-01", "0001-01-01", "9999-12-31"):
+        moved = pseudonyms.pseudonymise(day, b"k")[0]
+        assert moved != day and undo(moved) == day
+
+
+def test_very_long_mail_names():
+    name = "".join(random.Random(9).choices("abcXYZ019._", k=100_000))
+    undo = lambda value, size, kind: pseudonyms.restore(value, size, b"k", kind)
+    new, n = pseudonyms.pseudonymise(f"to {name}@host.example", b"k")
+    assert n == 1 and new != f"to {name}@host.example" and pseudonyms._mail(new[3:], undo) == f"{name}@host.example"
 
 
 def test_language_is_learnt_and_undetermined_without_letters(spark):
