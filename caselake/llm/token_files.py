@@ -2,9 +2,10 @@
 
 Each file holds the documents of one range of ids, end to end and cut into sequences:
 
-- ``tokens``: fixed-size list of unsigned 32-bit ids;
-- ``mask``: fixed-size list of bytes, of the same length: 0 padding, 1 token, 2 last token of a document;
-- ``documents``: ids of the documents that end in the sequence, in order.
+- ``tokens``: fixed-size list of ids, 16 bits each if the tokeniser's vocabulary allows it, else 32;
+- ``mask``: fixed-size list of bits, of the same length: set for tokens, clear for padding;
+- ``documents``: ids of the documents that end in the sequence, in order;
+- ``ends``: the places of their last tokens.
 
 Every record batch but the last one of a file has the same number of sequences, so the place of a
 sequence follows from its number, and reading it copies nothing. Tasks write under names of their
@@ -24,9 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 from caselake.llm.tokens import word_tokenizer
 
 SEQUENCE_TOKENS = 2048
-#: Sequences of a record batch: 10 MB with their masks.
+#: Sequences of a record batch: 4 or 8 MB.
 BATCH_SEQUENCES = 1024
-PADDING, TOKEN, LAST = 0, 1, 2
 _MANIFEST = "part int, file string, documents long, tokens long, sequences long"
 
 
@@ -43,40 +43,44 @@ def _open(path: str, mode: str) -> pa.NativeFile:
 class _SequenceWriter:
     """Cuts a stream of documents into sequences and writes a record batch whenever one is full."""
 
-    def __init__(self, path: str, length: int, id_type: pa.DataType):
+    def __init__(self, path: str, length: int, id_type: pa.DataType, vocabulary: int):
         self.length, self.documents, self.tokens, self.sequences = length, 0, 0, 0
-        self.schema = pa.schema([("tokens", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length)), ("documents", pa.list_(id_type))])
+        width = np.uint16 if vocabulary <= 1 << 16 else np.uint32
+        columns = {"tokens": pa.list_(pa.from_numpy_dtype(width), length), "mask": pa.list_(pa.bool_(), length)}
+        self.schema = pa.schema({**columns, "documents": pa.list_(id_type), "ends": pa.list_(pa.int32())})
         self._sink = _open(path, "w")
         self._file = pa.ipc.new_file(self._sink, self.schema)
-        self._ids, self._mask = np.zeros(BATCH_SEQUENCES * length, np.uint32), np.zeros(BATCH_SEQUENCES * length, np.uint8)
-        self._ended: list[list] = [[] for _ in range(BATCH_SEQUENCES)]
+        self._ids = np.zeros(BATCH_SEQUENCES * length, width)
+        self._start()
+
+    def _start(self) -> None:
         self._used = 0
+        self._documents, self._ends = ([[] for _ in range(BATCH_SEQUENCES)] for _ in range(2))
 
     def add(self, key: object, ids: np.ndarray) -> None:
         self.documents += 1
         self.tokens += len(ids)
         while len(ids):
             taken = min(len(ids), len(self._ids) - self._used)
-            end = self._used + taken
-            self._ids[self._used : end] = ids[:taken]
-            self._mask[self._used : end] = TOKEN
-            ids, self._used = ids[taken:], end
+            self._ids[self._used : self._used + taken] = ids[:taken]
+            ids, self._used = ids[taken:], self._used + taken
             if not len(ids):
-                self._mask[end - 1] = LAST
-                self._ended[(end - 1) // self.length].append(key)
-            if end == len(self._ids):
+                sequence, place = divmod(self._used - 1, self.length)
+                self._documents[sequence].append(key)
+                self._ends[sequence].append(place)
+            if self._used == len(self._ids):
                 self._flush()
 
     def _flush(self) -> None:
         n = -(-self._used // self.length)
         if n:
-            self._ids[self._used :], self._mask[self._used :] = 0, PADDING
-            flat = [pa.array(x[: n * self.length]) for x in (self._ids, self._mask)]
-            columns = [pa.FixedSizeListArray.from_arrays(x, self.length) for x in flat]
-            columns.append(pa.array(self._ended[:n], self.schema.field("documents").type))
+            self._ids[self._used :] = 0
+            mask = pa.array(np.arange(n * self.length) < self._used)
+            columns = [pa.FixedSizeListArray.from_arrays(x, self.length) for x in (pa.array(self._ids[: n * self.length]), mask)]
+            columns += [pa.array(x[:n], self.schema.field(name).type) for name, x in (("documents", self._documents), ("ends", self._ends))]
             self._file.write_batch(pa.record_batch(columns, schema=self.schema))
         self.sequences += n
-        self._ended, self._used = [[] for _ in range(BATCH_SEQUENCES)], 0
+        self._start()
 
     def close(self) -> None:
         self._flush()
@@ -105,7 +109,7 @@ def write_token_files(
         part, end = TaskContext.get().partitionId(), np.array([end_id], "<u4")
         name = f"part-{part:05d}-{uuid.uuid4().hex[:12]}.arrow"
         for batch in batches:
-            writer = writer or _SequenceWriter(f"{path}/{name}", sequence_tokens, batch.column(0).type)
+            writer = writer or _SequenceWriter(f"{path}/{name}", sequence_tokens, batch.column(0).type, tokenizer.size)
             texts = (text.as_py() or "" for text in batch.column(1))
             for key, ids in zip(batch.column(0), tokenizer.encode(texts)):
                 writer.add(key.as_py(), np.append(ids, end))
@@ -121,24 +125,29 @@ def write_token_files(
     return spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
 
 
-def read_batches(file: str) -> Iterator[tuple[np.ndarray, np.ndarray, list[list]]]:
-    """Tokens and masks of each record batch, as arrays of (sequence, place) over the file itself."""
-    with pa.ipc.open_file(_open(file, "r")) as opened:
-        length = opened.schema.field("tokens").type.list_size
-        for number in range(opened.num_record_batches):
-            batch = opened.get_batch(number)
-            tokens, mask = (batch.column(c).flatten().to_numpy(zero_copy_only=True).reshape(-1, length) for c in (0, 1))
-            yield tokens, mask, batch.column(2).to_pylist()
-
-
-def read_sequence(file: str, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """One sequence and its mask, by its number in the file, without reading what comes before it."""
+def read_sequence(file: str, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
+    """One sequence and its mask, by its number in the file: views of the file, without reading the rest."""
     opened = pa.ipc.open_file(_open(file, "r"))
     size = opened.get_batch(0).num_rows
     batch = opened.get_batch(number // size)
-    length = opened.schema.field("tokens").type.list_size
-    start = number % size * length
-    return tuple(batch.column(c).flatten()[start : start + length].to_numpy(zero_copy_only=True) for c in (0, 1))
+    start, length = number % size, opened.schema.field("tokens").type.list_size
+    tokens, mask = (batch.column(c).flatten()[start * length : (start + 1) * length] for c in (0, 1))
+    return tokens.to_numpy(zero_copy_only=True), mask
+
+
+def _documents_of(file: str) -> Iterator[tuple[list, list[bytes]]]:
+    """Ids and tokens (32-bit) of the documents that end in each record batch."""
+    with pa.ipc.open_file(_open(file, "r")) as opened:
+        length, open_parts = opened.schema.field("tokens").type.list_size, []
+        for number in range(opened.num_record_batches):
+            batch = opened.get_batch(number)
+            tokens, used = batch.column(0).flatten().to_numpy(), batch.column(1).flatten().true_count
+            cuts = [0, *(i * length + end + 1 for i, ends in enumerate(batch.column(3).to_pylist()) for end in ends)]
+            found = [tokens[a:b].astype("<u4").tobytes() for a, b in zip(cuts, cuts[1:])]
+            if found:
+                found[0], open_parts = b"".join([*open_parts, found[0]]), []
+            open_parts.append(tokens[cuts[-1] : used].astype("<u4").tobytes())
+            yield batch.column(2).flatten().to_pylist(), found
 
 
 def read_documents(spark: SparkSession, path: str, id_type: str = "long") -> DataFrame:
@@ -150,20 +159,10 @@ def read_documents(spark: SparkSession, path: str, id_type: str = "long") -> Dat
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, start in ((f, s) for batch in batches for f, s in zip(*(c.to_pylist() for c in batch.columns))):
-            open_parts: list[bytes] = []
-            for tokens, mask, ended in read_batches(f"{path}/{file}"):
-                tokens, mask = tokens.reshape(-1), mask.reshape(-1)
-                ends = np.flatnonzero(mask == LAST) + 1
-                cuts = [0, *ends.tolist()]
-                texts = [tokens[a:b].astype("<u4", copy=False).tobytes() for a, b in zip(cuts, cuts[1:])]
-                rest = tokens[cuts[-1] :][mask[cuts[-1] :] != PADDING].astype("<u4", copy=False).tobytes()
-                if texts:
-                    texts[0], open_parts = b"".join([*open_parts, texts[0]]), []
-                open_parts.append(rest)
+            for keys, texts in _documents_of(f"{path}/{file}"):
                 sizes = np.array([len(t) // 4 for t in texts], np.int64)
                 starts = start + np.cumsum(sizes) - sizes
                 start += int(sizes.sum())
-                keys = [key for keys in ended for key in keys]
                 yield pa.RecordBatch.from_arrays([pa.array(keys, key_type), pa.array(starts), pa.array(sizes), pa.array(texts, pa.binary())], schema.names)
 
     from pyspark.sql.pandas.types import to_arrow_type

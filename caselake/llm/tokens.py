@@ -57,6 +57,7 @@ class WordTokenizer:
         self._plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self._keeps_space = keeps_space
         vocab = self._tokenizer.get_vocab()
+        self.size = len(vocab)
         marked = [i for token, i in vocab.items() if (token[0] == "Ġ" if keeps_space else token.endswith("</w>"))]
         self._marked = np.isin(np.arange(len(vocab)), marked)
         self._forget()

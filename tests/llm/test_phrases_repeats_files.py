@@ -127,12 +127,12 @@ def test_token_files_round_trip(spark, tmp_dir, length):
         assert np.frombuffer(row.ids, "<u4").tolist() == [*encoding.ids, 0]
         start += row.n_tokens
     assert sum(m.tokens for m in manifest) == start and sum(m.documents for m in manifest) == len(texts)
-    file = f"{tmp_dir}/files/{manifest[0].file}"
-    sequences = [pair for ids, mask, _ in token_files.read_batches(file) for pair in zip(ids, mask)]
-    last = len(sequences) - 1
-    for number in (0, last // 2, last):
-        ids, mask = token_files.read_sequence(file, number)
-        assert len(ids) == len(mask) == length and (ids == sequences[number][0]).all() and (mask == sequences[number][1]).all()
+    for m in manifest:  # every sequence, by its number, is the next stretch of the documents
+        found = [token_files.read_sequence(f"{tmp_dir}/files/{m.file}", i) for i in range(m.sequences)]
+        first = sum(x.tokens for x in manifest if x.part < m.part)
+        held = b"".join(bytes(r.ids) for r in got if first <= r.start < first + m.tokens)
+        assert {(len(ids), len(mask)) for ids, mask in found} == {(length, length)}
+        assert np.concatenate([ids[np.array(mask)] for ids, mask in found]).tolist() == np.frombuffer(held, "<u4").tolist()
 
 
 def test_token_files_of_no_documents(spark, tmp_dir):
