@@ -172,4 +172,5 @@ def read_documents(spark: SparkSession, path: str, id_type: str = "long") -> Dat
     # One row per file, so that the running total needs no partitions.
     before = F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     starts = files.select("file", F.coalesce(before, F.lit(0)).alias("start"))
-    return starts.repartition("file").mapInArrow(read, schema)
+    # The number is given because Spark would join such small rows, and with them all reading, into one task.
+    return starts.repartition(max(files.count(), 1), "file").mapInArrow(read, schema)

@@ -23,8 +23,8 @@ REMEMBERED_BYTES = 256 << 20
 _ENTRY_BYTES = 170
 #: ASCII punctuation that both tokenisers split off the end of a word as one piece.
 TAIL = b"!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
-_SPACE = "\t-\r \x85\xa0  -     　"
-_OTHER_SPACE = re.compile(f"[{_SPACE}]".replace("\t-\r ", "\t\x0b-\r"))
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_OTHER_SPACE = re.compile(r"[\t\x0b-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _UNITS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _CUT = re.compile(f"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
 #: Before a word that is meant with exactly the white space it has.
