@@ -81,7 +81,7 @@ def project(df: DataFrame, *cols: str) -> DataFrame:
 
 
 #: Stands for NULL in published CSV files: a private-use character, as texts may hold any other.
-CSV_NULL = ""
+CSV_NULL = "\ue000"
 
 #: CSV that gives back every text as it was: quotes are doubled, backslashes mean themselves, line
 #: breaks and outer spaces stay, and NULL differs from an empty text.
