@@ -30,13 +30,19 @@ _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>", re.DOTALL
 )
 _HINTS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.IGNORECASE)
-INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+_QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
+_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.IGNORECASE)
+_NOT_SHOWN = re.compile(r"(?<![\w-])style\s*=\s*(?:\"[^\"]*?|'[^']*?|[^\s\"']*?)display\s*:\s*none", re.IGNORECASE)
+#: Elements that do not end a block of text, those that hold no text themselves in the second line.
+INLINE = set(
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+    "audio button canvas embed iframe img input link meta noscript object picture script select source style svg template textarea track video".split()
+)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Their content is text up to their end tag, whatever it looks like.
 RAW = set("script style textarea title noembed noframes iframe xmp".split())
 #: Elements that never belong to the text.
-NOT_TEXT = RAW | set("aside audio button canvas datalist dialog footer form head menu nav noscript object select svg template video".split())
+NOT_TEXT = RAW | set("aside audio button canvas datalist dialog footer head menu nav noscript object select svg template video".split())
 #: How far inside the page's own text an element is. Only articles are safe from template removal.
 PLACES = {"main": 1, "article": 2}
 #: Words in class, id or role that name something other than the text.
@@ -65,6 +71,12 @@ class Page:
         return 1 in places or places == {0}
 
 
+def _is_hidden(attributes: str) -> bool:
+    """Whether the element has the attribute ``hidden`` or a style that does not show it."""
+    lowered = attributes.lower()
+    return "hidden" in lowered and bool(_HIDDEN.search(_QUOTED.sub("", attributes))) or "display" in lowered and bool(_NOT_SHOWN.search(attributes))
+
+
 def _hinted(attributes: str, place: int) -> tuple[bool, bool]:
     """Whether a word of a class, id or role names something other than the text, and whether a
     whole class or role does: "no-sidebar" has such a word, "sidebar" and "sidebar-box" are such names."""
@@ -138,8 +150,13 @@ def read_page(source: str, wrappers: frozenset[int] = frozenset()) -> Page:
             at = end.start() if end else len(source)
         text = text and tag not in NOT_TEXT and (tag != "header" or place > 0)
         place = max(place, PLACES.get(tag, 0))
+        if text and tag == "form" and start not in wrappers:
+            if place == PLACES["article"]:
+                text = False
+            else:  # some sites have the whole page in a form, its article included
+                hiding += (start,)
         if text and m[3] and tag not in ("html", "body"):
-            text = not _HIDDEN.search(m[3])
+            text = not _is_hidden(m[3])
             some, whole = _hinted(m[3], place) if tag != "main" and start not in wrappers else (False, False)
             if place == PLACES["article"]:
                 text = text and not whole

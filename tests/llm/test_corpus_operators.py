@@ -254,6 +254,15 @@ def test_web_page_names_do_not_hide_the_article():
     assert text(f"{article}{comment}") == "Search\nWork"
 
 
+def test_web_page_forms_hidden_parts_and_images():
+    text = lambda html: web_pages.main_text(html, set())
+    article = "<article><p>One <img src=x> two <script>3</script> three</p><form><p>Mail</p></form></article>"
+    for start, end in (("<form id=page action=x>", "</form>"), ("<form>", ""), ('<div data-x="not hidden at all">', "</div>"), ("<form><main>", "</main></form>"), ('<section title="display: none">', "")):
+        assert text(f"<form>Search</form>{start}<nav>Menu</nav>{article}{end}") == "One two three"
+    assert text('<article><section title="a hidden gem">Gem</section><p hidden>x</p><p style="color: red; display:none">y</p></article>') == "Gem"
+    assert text("<form><p>Log in</p></form>") == ""
+
+
 def test_web_page_templates_are_on_a_share_of_the_different_pages(spark):
     html = {("large", i): f"<div>Slogan</div><p>Text {i}</p>" + "<p>In stock</p>" * (i < 12) for i in range(60)}
     html |= {("small", i): f"<div>Slogan</div><p>Text {i}</p><div>Slogan</div>" for i in range(4)}
