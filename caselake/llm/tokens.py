@@ -18,7 +18,7 @@ from caselake.llm.tables import remember_only
 #: Characters whose unknown words are tokenised together.
 BLOCK_CHARS = 1 << 18
 #: Memory for remembered words in one Python worker, about.
-REMEMBERED_BYTES = 256 << 20
+REMEMBERED_BYTES = 192 << 20
 #: About what a remembered word takes besides its letters and ids: two objects and their entry.
 _ENTRY_BYTES = 170
 #: ASCII punctuation that both tokenisers split off the end of a word as one piece.
