@@ -69,12 +69,12 @@ def etl_to_lake_and_db(raw: DataFrame, trusted_path: str, url: str, table: str,
     """``etl_to_lake``, then append the same validated rows to the case database table.
 
     The rows are appended from the trusted table just written, so both sinks hold the same
-    rows with the same load time and the raw zone is not read again. The database table is
-    read and counted before the append.
+    rows with the same load time and the raw zone is not read again. The database counts its
+    rows before the append.
     """
     spark = raw.sparkSession
     report = etl_to_lake(raw, trusted_path, run_ts, mode=mode)
-    before = jdbc.read_jdbc(spark, url, table, properties).count()
+    before = jdbc.count_rows(spark, url, table, properties)
     rows = to_db_rows(spark.read.parquet(trusted_path))
     if idempotent:
         appended = jdbc.append_new_rows(spark, url, table, properties, rows, connections,

@@ -14,13 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselake.functions import parse_age, parse_timestamp
-from caselake.operators import approx, clean, combine, comparison, history, ml, profiling, summaries
-from caselake.plans import jobs
+from caselake.functions import normalize_text, parse_age, parse_timestamp
+from caselake.operators import approx, clean, combine, comparison, history, layout, ml, profiling, spelling, summaries
+from caselake.plans import batch_totals, jobs
 from caselake.schemas import RAW_CASE_COLUMNS, RAW_CASE_SCHEMA
 from caselake.session import use_utc, work_dir
 from caselake.sources import exports, lake, raw_zone
 from caselake.streaming import cases as streaming
+from caselake.streaming import ingests
 
 # Load time stamped by these queries.
 QUERY_RUN_TS = dt.datetime(2022, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -467,3 +468,47 @@ def incremental_etl(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_trusted(spark, trusted).select(
         "id_de_caso", "fecha_reporte_web", "edad", "departamento_nom", "ciudad_municipio_nom", "estado",
         "recuperado", "source_file", F.col("año").cast("int").alias("anio"), F.col("mes").cast("int").alias("mes"))
+
+
+# ---------------------------------------------------------------- upkeep of the lake
+
+def lay_out_cases_by_dates(spark: SparkSession, folder: str, files: int = 64) -> DataFrame:
+    """The date ranges of the trusted table's files, laid out for filters on either date."""
+    dates = ["fecha_reporte_web", "fecha_de_notificaci_n"]
+    table = layout.write_by_two_dates(_valid(spark, folder), work_dir(spark, "trusted_by_dates"), *dates, files)
+    return layout.file_date_ranges(table, *dates)
+
+
+def totals_from_batch_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and different cases of the batches landed per month, from saved summaries."""
+    summaries_dir = work_dir(spark, "batch_summaries")
+    batch_totals.summarise_new_batches(_raw(spark, folder), summaries_dir)
+    return batch_totals.monthly_totals(batch_totals.read_summaries(spark, summaries_dir))
+
+
+def misspelt_municipality_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipality names one character away from a more frequent name in their department."""
+    places = _raw(spark, folder).select("departamento", normalize_text("ciudad_municipio_nom").alias("name"))
+    names = clean.not_null_filter(places, "departamento", "name").groupBy("departamento", "name") \
+        .agg(F.count(F.lit(1)).alias("rows"))
+    return spelling.misspelt_names(names, "departamento")
+
+
+def stream_failed_ingests(spark: SparkSession, folder: str, allowance: str = "1 hour") -> DataFrame:
+    """Ingest calls that failed or whose file didn't land in time, from streams of both."""
+    use_utc(spark)
+
+    def stream(name: str, schema: str) -> DataFrame:
+        return streaming.read_raw_stream(spark, f"{folder.rstrip('/')}/{name}[.]parquet", schema=schema)
+
+    job = work_dir(spark, "failed_ingests")
+    calls = stream("ingest_attempts", "attempt_id bigint, started_at timestamp, source string, error string, landed_path string")
+    ingests.watch_ingests(calls, stream("raw_files", "path string, landed_at timestamp"), job, allowance, ended=True)
+    return ingests.read_ingest_errors(spark, job)
+
+
+def monthly_cases_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid cases per department and report month, the month taken from the trusted table's folders."""
+    trusted = etl_to_lake(spark, folder)
+    return trusted.groupBy("departamento_nom", F.col("año").cast("int").alias("anio"), F.col("mes").cast("int").alias("mes")) \
+        .agg(F.count(F.lit(1)).alias("cases"))
