@@ -46,6 +46,11 @@ def latest_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def current_rows(raw: DataFrame) -> DataFrame:
+    """Each case once, as its whole row from the latest batch that delivered it."""
+    return latest_rows(raw).select("row.*")
+
+
 def latest_case_state(raw: DataFrame) -> DataFrame:
     """The current record of each case: its row from the latest batch that delivered it."""
     latest = latest_rows(raw)

@@ -5,6 +5,7 @@
 - ``combine_sources``: trusted cases + a second case table -> combined table.
 - ``describe_and_encode``: combined table -> two status summaries and a one-hot encoding.
 - ``predict_outcome``: trusted cases -> recovery model, test AUC, predictions CSV.
+- ``predict_active_cases``: trusted cases -> saved model -> predictions for the cases still active.
 - ``ingest_audit``: ingest calls + raw files -> control log and error log.
 - ``upsert_case_state``, ``merge_landed_files``: raw batches or JSON files -> current-state table keyed by case id.
 - ``etl_new_batches``: new raw batches only -> trusted table, rewriting only their months.
@@ -16,12 +17,15 @@ import datetime as dt
 import uuid
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caselake.functions import normalize_text
 from caselake.operators import clean, combine, comparison, ml, summaries
 from caselake.operators.history import BATCH, CASE, STATE_COLUMNS
-from caselake.schemas import DB_CASE_COLUMNS, FEED_FIELDS, MISSING_STATUS, PREDICTION_COLUMNS, RAW_CASE_COLUMNS
+from caselake.schemas import (
+    ACTIVE_OUTCOME, DB_CASE_COLUMNS, FEED_FIELDS, MISSING_STATUS, PREDICTION_COLUMNS, RAW_CASE_COLUMNS)
 from caselake.session import reliable_checkpoint, use_utc
 from caselake.sources import jdbc, lake, raw_zone
 from caselake.sources.commits import CommitLog
@@ -153,6 +157,19 @@ def predict_outcome(spark: SparkSession, trusted_path: str, output_path: str, ru
             "run_ts": fixed_run_ts(run_ts)}
 
 
+def predict_active_cases(trusted: DataFrame, current: DataFrame, model_path: str) -> DataFrame:
+    """Predict recovery for the valid cases of ``current`` that are still active.
+
+    The model is fitted on the training split of ``trusted``, saved at ``model_path`` and used as
+    loaded from there. Cases that it cannot judge have no prediction.
+    """
+    rows = model_rows(trusted)
+    ml.train_outcome_model(rows.filter(F.col("split") == "train"), max_iter=100).save(model_path)
+    active = clean.valid_cases(current).filter(normalize_text("recuperado") == ACTIVE_OUTCOME)
+    return ml.score_all(PipelineModel.load(model_path), active.select(CASE, "edad", *ml.CATEGORY_INPUTS)) \
+        .select(CASE, "edad", *ml.CATEGORY_INPUTS, "probability", "prediction")
+
+
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Read a predictions CSV folder back with its declared schema."""
     return spark.read.schema("features_json string, recuperado_bin int, prediction double") \

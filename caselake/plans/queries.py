@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselake.functions import normalize_text, parse_age, parse_timestamp
-from caselake.operators import approx, clean, combine, comparison, history, layout, ml, profiling, spelling, summaries
+from caselake.operators import approx, clean, combine, comparison, epidemic, history, layout, ml, profiling, spelling, summaries
 from caselake.plans import batch_totals, jobs
 from caselake.schemas import RAW_CASE_COLUMNS, RAW_CASE_SCHEMA
 from caselake.session import use_utc, work_dir
@@ -269,11 +269,17 @@ def prediction_quality_by_run(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- raw zone and files
 
-def land_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the rows of each raw file as its own batch, named from the file's landing
-    instant, in a new raw zone; return the landed batches read back."""
+def land_batch(spark: SparkSession, folder: str, source_file: str | None = None,
+               landed_at: dt.datetime = QUERY_RUN_TS) -> DataFrame:
+    """Land the rows of one raw file as a new batch named from ``landed_at`` and return it read back.
+
+    Without a ``source_file``, each raw file becomes a batch named from its own landing instant.
+    """
     raw = _raw(spark, folder)
     root = work_dir(spark, "raw_zone")
+    if source_file is not None:
+        batch = raw_zone.land_batch(raw.filter(F.col("source_file") == source_file), root, landed_at)
+        return raw_zone.read_landed(spark, batch, raw.schema).select(*RAW_CASE_COLUMNS)
     raw_zone.land_batches(raw, root, history.landing_instant("source_file"))
     return raw_zone.read_landed(spark, root, raw.schema).select(*RAW_CASE_COLUMNS)
 
@@ -512,3 +518,21 @@ def monthly_cases_by_department(spark: SparkSession, folder: str) -> DataFrame:
     trusted = etl_to_lake(spark, folder)
     return trusted.groupBy("departamento_nom", F.col("año").cast("int").alias("anio"), F.col("mes").cast("int").alias("mes")) \
         .agg(F.count(F.lit(1)).alias("cases"))
+
+
+# ---------------------------------------------------------------- the epidemic and its open cases
+
+def nowcast_cases_by_onset(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases by day of first symptoms, recent days corrected for cases not reported yet."""
+    return epidemic.nowcast_by_onset(history.current_rows(_raw(spark, folder)))
+
+
+def outcome_curve_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of cases still ill, recovered and dead by days since diagnosis and age band."""
+    return epidemic.outcome_curve(clean.valid_cases(history.current_rows(_raw(spark, folder)), QUERY_RUN_TS))
+
+
+def predict_active_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of recovery of every case that is still active."""
+    return jobs.predict_active_cases(_valid(spark, folder), history.current_rows(_raw(spark, folder)),
+                                     work_dir(spark, "saved_outcome_model"))

@@ -437,6 +437,57 @@ SELECT path, records, fields,
 FROM per_file"""
 
 
+MONTHLY_CASES_BY_DEPARTMENT_SQL = f"""WITH {_STD}
+SELECT n_dep AS departamento_nom, year(p_report)::INTEGER AS anio, month(p_report)::INTEGER AS mes, count(*)::BIGINT AS cases
+FROM valid GROUP BY 1, 2, 3"""
+
+MISSPELT_MUNICIPALITY_NAMES_SQL = """WITH n AS (
+  SELECT departamento AS d, upper(trim(ciudad_municipio_nom, ' ')) AS name, count(*)::BIGINT AS n
+  FROM case_reports WHERE departamento IS NOT NULL AND ciudad_municipio_nom IS NOT NULL GROUP BY 1, 2),
+pairs AS (
+  SELECT a.d, a.name, a.n, b.name AS other, b.n AS other_n,
+    row_number() OVER (PARTITION BY a.d, a.name ORDER BY b.n DESC, encode(b.name)) AS rn
+  FROM n a JOIN n b ON a.d = b.d AND b.n > a.n AND abs(length(a.name) - length(b.name)) <= 1 AND CASE
+    WHEN length(a.name) = length(b.name)
+      THEN len(list_filter(range(1, length(a.name) + 1), lambda i: a.name[i] <> b.name[i])) = 1
+    WHEN length(a.name) > length(b.name)
+      THEN len(list_filter(range(1, length(a.name) + 1), lambda i: left(a.name, i - 1) || substring(a.name, i + 1) = b.name)) > 0
+    ELSE len(list_filter(range(1, length(b.name) + 1), lambda i: left(b.name, i - 1) || substring(b.name, i + 1) = a.name)) > 0 END)
+SELECT d AS departamento, name, n AS rows, other AS suggestion, other_n AS suggestion_rows FROM pairs WHERE rn = 1"""
+
+FAILED_INGESTS_SQL = """SELECT attempt_id, strftime(started_at AT TIME ZONE 'UTC', '%Y%m%d_%H%M%S') AS timestamp,
+  coalesce(error, 'file not found') AS error, source
+FROM ingest_attempts a WHERE error IS NOT NULL OR NOT EXISTS (
+  SELECT 1 FROM raw_files f WHERE f.path = a.landed_path
+    AND f.landed_at BETWEEN a.started_at AND a.started_at + INTERVAL 1 HOUR)"""
+
+_CURRENT = f"""current_rows AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id_de_caso ORDER BY source_file DESC, {_ORDER_ROW}) AS rn
+  FROM case_reports) WHERE rn = 1)"""
+
+NOWCAST_CASES_BY_ONSET_SQL = f"""WITH {_CURRENT},
+d AS (SELECT CAST({_date('fecha_inicio_sintomas')} AS DATE) AS o, CAST({_date('fecha_reporte_web')} AS DATE) AS r FROM current_rows),
+c AS (SELECT o, r - o AS delay, max(r) OVER () AS latest FROM d WHERE r - o BETWEEN 0 AND 28),
+f AS (SELECT k, CASE WHEN count_if(delay < k) = 0 THEN 1.0 ELSE count_if(delay <= k)::DOUBLE / count_if(delay < k) END AS f
+      FROM c, range(1, 29) s(k) WHERE latest - o >= k GROUP BY k),
+days AS (SELECT o, any_value(latest) - o AS age, count(*)::BIGINT AS reported FROM c GROUP BY o)
+SELECT o AS onset_date, reported, reported * coalesce(product(f), 1.0) AS estimated
+FROM days LEFT JOIN f ON k > age GROUP BY o, reported"""
+
+OUTCOME_CURVE_BY_AGE_SQL = f"""WITH {_CURRENT},
+{_STD.replace('FROM case_reports', 'FROM current_rows')},
+c AS (SELECT p_age // 10 * 10 AS band, p_recovered IS NOT NULL AS rec, p_recovered IS NULL AND p_died IS NOT NULL AS dead,
+        CAST(coalesce(p_recovered, p_died, strptime(regexp_extract(source_file, '([0-9]{{8}}_[0-9]{{6}})', 1), '%Y%m%d_%H%M%S')) AS DATE)
+          - CAST(p_diagnosed AS DATE) AS t FROM valid),
+e AS (SELECT band, t AS day, count_if(rec) AS rec, count_if(dead) AS dead FROM c WHERE t >= 0 GROUP BY 1, 2 HAVING bool_or(rec OR dead)),
+k AS (SELECT e.*, (SELECT count(*) FROM c WHERE c.band = e.band AND c.t >= e.day) AS n FROM e),
+s AS (SELECT *, product(1 - (rec + dead) / n) OVER (PARTITION BY band ORDER BY day) AS ill FROM k),
+p AS (SELECT *, lag(ill, 1, 1.0) OVER (PARTITION BY band ORDER BY day) AS before FROM s)
+SELECT band::INTEGER AS age_band, day::INTEGER AS day, n::BIGINT AS at_risk, rec::BIGINT AS recovered, dead::BIGINT AS died, ill AS share_ill,
+  sum(rec / n * before) OVER (PARTITION BY band ORDER BY day) AS share_recovered,
+  sum(dead / n * before) OVER (PARTITION BY band ORDER BY day) AS share_died FROM p"""
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -492,4 +543,9 @@ def all_queries() -> dict[str, str]:
         "ingest_errors": INGEST_ERRORS_SQL,
         "read_prediction_parts": READ_PREDICTION_PARTS_SQL,
         "schema_by_file": SCHEMA_BY_FILE_SQL,
+        "monthly_cases_by_department": MONTHLY_CASES_BY_DEPARTMENT_SQL,
+        "misspelt_municipality_names": MISSPELT_MUNICIPALITY_NAMES_SQL,
+        "stream_failed_ingests": FAILED_INGESTS_SQL,
+        "nowcast_cases_by_onset": NOWCAST_CASES_BY_ONSET_SQL,
+        "outcome_curve_by_age": OUTCOME_CURVE_BY_AGE_SQL,
     }

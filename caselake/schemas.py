@@ -47,5 +47,8 @@ MISSING_STATUS = "SIN INFORMACIÓN"
 # Outcome text that is the positive class of the recovery model.
 POSITIVE_OUTCOME = "Recuperado"
 
+# Normalised outcome text of a case that is still ill.
+ACTIVE_OUTCOME = "ACTIVO"
+
 # Header of the exported prediction CSV parts.
 PREDICTION_COLUMNS = ["features_json", "recuperado_bin", "prediction"]

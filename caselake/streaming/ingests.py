@@ -24,7 +24,8 @@ def watch_ingests(calls: DataFrame, files: DataFrame, job_dir: str, allowance: s
     streams in the order of their times; either may run ahead. A call that failed, or names no file,
     is reported at once; a missing file once both streams have passed the call's ``allowance``. Takes
     what both streams have now and stops; a later run goes on from there, and the log in
-    ``{job_dir}/errors`` gets each record once. With ``ended`` nothing more will come, so calls still
+    ``{job_dir}/errors`` gets each record once. Only a run with new rows of both streams can tell that
+    time has passed. With ``ended`` nothing more will come, so calls still
     waiting for their file are reported too; calls that arrive after that are not watched.
     """
     spark, job = calls.sparkSession, job_dir.rstrip("/")

@@ -52,6 +52,11 @@ LIBRARY_QUERIES = {
     "reported_in_range": q.reported_in_range,
     "ingest_audit": q.ingest_audit,
     "ingest_errors": q.ingest_errors,
+    "monthly_cases_by_department": q.monthly_cases_by_department,
+    "misspelt_municipality_names": q.misspelt_municipality_names,
+    "stream_failed_ingests": q.stream_failed_ingests,
+    "nowcast_cases_by_onset": q.nowcast_cases_by_onset,
+    "outcome_curve_by_age": q.outcome_curve_by_age,
 }
 
 
