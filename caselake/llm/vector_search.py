@@ -3,7 +3,9 @@
 Vectors are dealt to shards of a fixed size. Each shard is a KD-tree: nodes are split at the
 median of their widest component and know the tight box around their vectors. A query visits
 nodes best first, by the largest inner product that any point of a node's box could have, and
-stops as soon as no box can beat the k-th best score found so far.
+stops as soon as no box can beat the k-th best score found so far. One shard is searched first,
+then ever more at once. The k-th best score so far goes along with each query, so that later
+shards return only what can still be among the best: few answers, however many shards there are.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from caselake.llm.tables import saved
 SHARD_ROWS = 16384
 QUERY_BLOCK_ROWS = 4096
 LEAF_ROWS = 256
+#: Shards searched after a step for each one before it. The vectors are read once a step.
+SHARDS_AHEAD = 15
 
 
 class KdTree:
@@ -52,12 +56,14 @@ class KdTree:
         """For each query and node, the largest inner product that its box allows."""
         return np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
 
-    def search(self, own_id: int, query: np.ndarray, bounds: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The k best (score, id), equal scores by smaller id, without the query itself."""
+    def search(self, own_id: int, query: np.ndarray, bounds: np.ndarray, k: int, least: float = -np.inf) -> list[tuple[int, int]]:
+        """The k best (score, id) of at least ``least``, equal scores by smaller id, without the query itself."""
         scores, ids = np.empty(0), np.empty(0, np.int64)
         heap = [(-bounds[0], self.first[0], 0)]
         while heap:
             bound, first, node = heappop(heap)
+            if -bound < least:
+                break
             if len(ids) == k and (-bound, -first) < (scores[-1], -ids[-1]):
                 break
             if self.children[node]:
@@ -66,7 +72,7 @@ class KdTree:
                 continue
             start, end = self.ranges[node]
             found, names = self.vectors[start:end] @ query, self.ids[start:end]
-            good = names != own_id
+            good = (names != own_id) & (found >= least)
             if len(ids) == k:
                 good &= found >= scores[-1]
             if good.any():
@@ -100,7 +106,7 @@ def top_inner_products(
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     candidates = whole(vectors).withColumn("shard", dealt(shards)).withColumn("block", every(blocks))
     asked = whole(queries).groupBy("id", "width").agg(F.min("vector").alias("vector"))
-    asked = asked.withColumn("block", dealt(blocks)).withColumn("shard", every(shards))
+    asked = asked.withColumn("block", dealt(blocks))
 
     def search(wanted: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         def rows() -> Iterator[tuple[int, int, int]]:
@@ -109,14 +115,29 @@ def top_inner_products(
                 for start in range(0, len(wanted), 256):
                     part = wanted.iloc[start : start + 256]
                     matrix = np.stack(part["vector"])
-                    for own_id, query, bounds in zip(part["id"], matrix, tree.bounds(matrix)):
-                        for score, found in tree.search(own_id, query, bounds, k):
+                    for own_id, query, bounds, least in zip(part["id"], matrix, tree.bounds(matrix), part["least"]):
+                        for score, found in tree.search(own_id, query, bounds, k, least):
                             yield own_id, found, score
 
         return pd.DataFrame(list(rows()), columns=["query_id", "vec_id", "score"]).astype("int64")
 
-    place = ["shard", "block", "width"]
-    found = asked.groupBy(*place).cogroup(candidates.groupBy(*place)).applyInPandas(search, "query_id long, vec_id long, score long")
-    found = saved(found, "shard-answers")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.cast("int").alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def answers(wanted: DataFrame, among: DataFrame) -> DataFrame:
+        place = ["shard", "block", "width"]
+        found = wanted.groupBy(*place).cogroup(among.groupBy(*place)).applyInPandas(search, "query_id long, vec_id long, score long")
+        return saved(found, "shard-answers")
+
+    def best(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.cast("int").alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    nothing = F.lit(float("-inf"))
+    found = answers(asked.withColumns({"shard": F.lit(0), "least": nothing}), candidates.where("shard = 0"))
+    done = 1
+    while done < shards:
+        upto = min(done * (1 + SHARDS_AHEAD), shards)
+        kth = best(found).where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("least"))
+        bounded = asked.join(kth, "id", "left").withColumn("least", F.coalesce("least", nothing))
+        ahead = F.explode(F.sequence(F.lit(done), F.lit(upto - 1)))
+        found = found.unionByName(answers(bounded.withColumn("shard", ahead), candidates.where(F.col("shard").between(done, upto - 1))))
+        done = upto
+    return best(found)

@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from caselake.llm import chat, components, exact_copies, language, mixture, near_copies, packing, pseudonyms, secrets, tokens, vector_search, web_pages
 
@@ -274,7 +275,11 @@ def test_web_page_templates_are_on_a_share_of_the_different_pages(spark):
     assert got == {f"https://{host}.example/{i}": t for (host, i), t in want.items()}
 
 
-def test_vector_search_equals_brute_force(spark):
+@pytest.mark.parametrize("shard_rows", [16384, 130])
+def test_vector_search_equals_brute_force(spark, monkeypatch, shard_rows):
+    # Small shards are searched in several steps, each with the kth score of those before it.
+    for name, value in {"SHARD_ROWS": shard_rows, "QUERY_BLOCK_ROWS": 7, "SHARDS_AHEAD": 2}.items():
+        monkeypatch.setattr(vector_search, name, value)
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(900, 6)).astype("float32")
     vectors[100:500] = vectors[100]
@@ -290,6 +295,16 @@ def test_vector_search_equals_brute_force(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_vector_tree_leaves_out_what_a_bound_excludes():
+    vectors = np.random.default_rng(2).integers(-9, 9, size=(2000, 3)).astype(float)
+    tree, query = vector_search.KdTree(np.arange(2000), vectors), np.array([3.0, -1.0, 2.0])
+    bounds, scores = tree.bounds(query[None])[0], vectors @ query
+    best = sorted(((s, i) for i, s in enumerate(scores)), key=lambda b: (-b[0], b[1]))
+    assert tree.search(-1, query, bounds, 5) == best[:5]
+    assert tree.search(-1, query, bounds, 5, best[2][0]) == [b for b in best[:5] if b[0] >= best[2][0]]
+    assert tree.search(-1, query, bounds, 5, best[0][0] + 1) == []
+
+
 def test_connected_components(spark):
     links = [(i, i + 1) for i in range(30)] + [(50, 40), (45, 50), (45, 45), (7, None)]
     got = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
