@@ -78,6 +78,8 @@ def build_parser() -> argparse.ArgumentParser:
     db_args(sp)
     sp.add_argument("--trusted", required=True)
     sp.add_argument("--combined", required=True)
+    sp.add_argument("--slice-column", default=None,
+                    help="read the database table in even slices of this column, one per connection")
 
     sp = sub.add_parser("analyze", help="combined table -> summaries and one-hot table")
     sp.add_argument("--combined", required=True)
@@ -88,6 +90,14 @@ def build_parser() -> argparse.ArgumentParser:
     sp.add_argument("--output", required=True)
     sp.add_argument("--run-ts", default=None)
 
+    sp = sub.add_parser("run", help="the whole run: JSON files -> trusted and combined tables, summaries, predictions")
+    db_args(sp)
+    sp.add_argument("--raw", required=True, help="raw zone folder of JSON files")
+    sp.add_argument("--other-table", required=True, help="database table to combine the trusted cases with")
+    sp.add_argument("--other-key", required=True, help="column in whose slices that table is read")
+    sp.add_argument("--output", required=True, help="new folder for the run's tables")
+    sp.add_argument("--run-ts", default=None)
+
     sp = sub.add_parser("audit", help="ingest calls + raw zone -> control and error logs")
     sp.add_argument("--attempts", required=True, help="Parquet table of ingest calls")
     sp.add_argument("--raw", required=True)
@@ -113,7 +123,8 @@ def main(argv=None) -> dict:
         out = jobs.etl_to_lake_and_db(_raw(spark, args.raw, args.raw_format), args.trusted, args.url, args.table,
                                       _jdbc_props(args), args.run_ts, args.connections, args.idempotent, mode)
     elif args.job == "combine":
-        other = jdbc.read_jdbc(spark, args.url, args.table, _jdbc_props(args))
+        source = (spark, args.url, args.table, _jdbc_props(args))
+        other = jdbc.read_evenly(*source, args.slice_column, args.connections) if args.slice_column else jdbc.read_jdbc(*source)
         jobs.combine_sources(spark, args.trusted, other, args.combined, mode)
         out = {"combined": args.combined}
     elif args.job == "analyze":
@@ -121,6 +132,10 @@ def main(argv=None) -> dict:
     elif args.job == "predict":
         out = jobs.predict_outcome(spark, args.trusted, args.output, args.run_ts, mode=mode)
         out.pop("model")
+    elif args.job == "run":
+        jobs.run_case_workflow(spark, args.raw, args.url, _jdbc_props(args), args.table, args.other_table, args.output,
+                               args.other_key, args.run_ts, args.connections)
+        out = {r["stage"]: r["rows"] for r in spark.read.parquet(f"{args.output.rstrip('/')}/run_log").collect()}
     elif args.job == "audit":
         jobs.ingest_audit(spark, spark.read.parquet(args.attempts), raw_zone.read_bodies(spark, args.raw),
                           args.logs, args.run_ts)

@@ -8,6 +8,7 @@
 - ``predict_active_cases``: trusted cases -> saved model -> predictions for the cases still active.
 - ``ingest_audit``: ingest calls + raw files -> control log and error log.
 - ``upsert_case_state``, ``merge_landed_files``: raw batches or JSON files -> current-state table keyed by case id.
+- ``run_case_workflow``: all of it in one run, from landed JSON files to predictions.
 - ``etl_new_batches``: new raw batches only -> trusted table, rewriting only their months.
 """
 
@@ -264,6 +265,37 @@ def json_state_table(spark: SparkSession, state_dir: str) -> StateTable:
     return StateTable(spark, state_dir, CASE, "path", FEED_FIELDS)
 
 
+# ---------------------------------------------------------------- the scheduled run
+
+def run_case_workflow(spark: SparkSession, zone: str, url: str, properties: dict, cases_table: str, other_table: str,
+                      out_dir: str, other_key: str, run_ts=None, connections: int = 8) -> DataFrame:
+    """The whole run, from landed JSON files to summaries, encoded cases and predictions.
+
+    Below the new folder ``out_dir`` it writes ``trusted`` (by report year and month), ``combined``
+    (with the database's ``other_table``, read in slices of ``other_key``), ``refined`` (both status
+    summaries and the encoded cases), ``predictions`` (CSV), ``unreadable`` (files that gave no
+    records) and ``run_log`` (rows per stage), and appends the trusted rows to ``cases_table``. Without any record it
+    fails before it writes. Returns one row per status: estado, total_cases, avg_age.
+    """
+    out, run_ts = out_dir.rstrip("/"), fixed_run_ts(run_ts)
+    records, unreadable = raw_zone.read_raw_zone(spark, zone, RAW_CASE_COLUMNS)
+    report = etl_to_lake_and_db(raw_zone.as_raw_cases(records), f"{out}/trusted", url, cases_table, properties, run_ts, connections)
+    lake.write_parquet(unreadable, f"{out}/unreadable")
+    other = jdbc.read_evenly(spark, url, other_table, properties, other_key, connections)
+    combined = combine_sources(spark, f"{out}/trusted", other, f"{out}/combined")
+    tables = describe_and_encode(spark, f"{out}/combined", f"{out}/refined")
+    predict_outcome(spark, f"{out}/trusted", f"{out}/predictions", run_ts, verbose=False)
+    stages = [("raw", report["total_rows"]), ("trusted", report["valid_rows"]), ("appended", report["db_rows_appended"]),
+              ("combined", combined.count()), ("encoded", spark.read.parquet(tables["transformed_data"]).count()),
+              ("predicted", read_predictions(spark, f"{out}/predictions").count())]
+    log = spark.createDataFrame([(n, stage, int(rows), run_ts) for n, (stage, rows) in enumerate(stages, 1)],
+                                "step int, stage string, rows bigint, run_ts timestamp")
+    lake.write_parquet(log.coalesce(1), f"{out}/run_log")
+    ages = spark.read.parquet(tables["avg_age_by_state"]).withColumnRenamed("estado", "status")
+    counts = spark.read.parquet(tables["cases_by_state"])
+    return counts.join(ages, F.col("estado").eqNullSafe(F.col("status")), "left").select("estado", "total_cases", "avg_age")
+
+
 # ---------------------------------------------------------------- incremental trusted table
 
 def read_trusted(spark: SparkSession, trusted_dir: str) -> DataFrame:

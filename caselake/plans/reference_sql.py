@@ -488,6 +488,15 @@ SELECT band::INTEGER AS age_band, day::INTEGER AS day, n::BIGINT AS at_risk, rec
   sum(dead / n * before) OVER (PARTITION BY band ORDER BY day) AS share_died FROM p"""
 
 
+RUN_CASE_WORKFLOW_SQL = f"""WITH feed AS ({READ_RAW_JSON_SQL}),
+{_STD.replace('FROM case_reports', 'FROM feed')},
+combined AS (SELECT n_status AS estado, CAST(p_age AS VARCHAR) AS edad FROM valid UNION ALL SELECT estado, edad FROM simulated_cases)
+SELECT estado, count(*)::BIGINT AS total_cases,
+  avg(CASE WHEN regexp_full_match(edad, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*')
+           THEN TRY_CAST(regexp_replace(edad, '\\s', '', 'g') AS DOUBLE) END)::DOUBLE AS avg_age
+FROM combined GROUP BY estado"""
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -548,4 +557,5 @@ def all_queries() -> dict[str, str]:
         "stream_failed_ingests": FAILED_INGESTS_SQL,
         "nowcast_cases_by_onset": NOWCAST_CASES_BY_ONSET_SQL,
         "outcome_curve_by_age": OUTCOME_CURVE_BY_AGE_SQL,
+        "run_case_workflow": RUN_CASE_WORKFLOW_SQL,
     }
