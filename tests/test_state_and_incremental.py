@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from caselake.operators import comparison, ml
 from caselake.plans import jobs
 from caselake.plans import queries as q
-from caselake.session import create_text
-from caselake.sources import lake
+from caselake.session import create_text, list_files
+from caselake.sources import lake, raw_zone
 from caselake.sources.commits import CommitLog
 from caselake.sources.state_table import StateTable
 from tests.compare import bag
@@ -71,6 +71,22 @@ def test_json_files_merge_in_any_order_and_are_read_once(spark, tmp_dir):
     assert reported == list(bodies)[2:] == sorted(r["path"] for r in spark.read.parquet(f"{state}/unreadable").collect())
 
 
+def test_runs_over_a_backlog_of_files_share_one_listing(spark, tmp_dir, monkeypatch):
+    zone, listed = f"{tmp_dir}/zone", []
+    os.makedirs(zone)
+    for day in range(1, 5):  # bodies made up for the test; the last file is empty
+        with open(f"{zone}/covid_data_2020050{day}_000000.json", "w") as file:
+            file.write(f'[{{"id_de_caso": "1", "estado": "{day}"}}]' if day < 4 else "")
+    monkeypatch.setattr(raw_zone, "list_files", lambda *args: listed.append(args) or list_files(*args))
+    landed, runs = raw_zone.landed_files(spark, zone), []
+    while (run := jobs.merge_landed_files(spark, zone, f"{tmp_dir}/state", 1, landed))["files"]:
+        runs.append(run)
+    assert len(listed) == 1 and [run["files"] for run in runs] == [[name] for name in sorted(landed)]
+    assert runs[3]["unreadable"] == runs[3]["files"]
+    got = jobs.json_state_table(spark, f"{tmp_dir}/state").read(["estado"]).collect()
+    assert [tuple(r) for r in got] == [("1", "covid_data_20200503_000000.json", "3", 3)]
+
+
 def test_incremental_etl_equals_one_run_and_leaves_other_months_alone(spark, odd_dir, tmp_dir):
     raw = lake.read_table(spark, odd_dir, "case_reports")
     names = sorted(r[0] for r in raw.select("source_file").distinct().collect())
