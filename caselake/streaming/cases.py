@@ -115,7 +115,8 @@ def ingest_manifest_stream(spark: SparkSession, raw_root: str, log_dir: str, che
     """Append one control record per landed file to the control log, exactly once.
 
     Files stream in as whole texts. Zero-byte files, which Spark's file sources never read,
-    are found in a listing of the zone at each trigger. Records whose file is already in the
+    are found in a listing of the zone: at each trigger, or once for a run that takes what has
+    landed at its start and ends. Records whose file is already in the
     log are skipped, so replays and restarts never write a file twice.
     """
     from caselake.session import list_files, qualify
@@ -132,9 +133,14 @@ def ingest_manifest_stream(spark: SparkSession, raw_root: str, log_dir: str, che
         F.col("value").alias("body"),
         F.unix_micros(F.col("_metadata.file_modification_time")).alias("modified_us"))
 
+    def empty_files() -> list[tuple]:
+        return [(u[len(base):] if u.startswith(base) else u, "", modified * 1000)
+                for u, length, modified in list_files(spark, raw_root) if length == 0]
+
+    at_start = empty_files() if available_now else None
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        empties = [(u[len(base):] if u.startswith(base) else u, "", modified * 1000)
-                   for u, length, modified in list_files(spark, raw_root) if length == 0]
+        empties = empty_files() if at_start is None else at_start
         bodies = batch
         if empties:
             bodies = bodies.unionByName(

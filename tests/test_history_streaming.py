@@ -91,6 +91,20 @@ def test_manifest_stream_exactly_once_across_restarts(spark, tmp_dir):
     assert bag(log.collect()) == bag(want.collect())
 
 
+def test_manifest_stream_lists_a_zone_once_a_run(spark, tmp_dir, monkeypatch):
+    from caselake import session
+
+    listed, real = [], session.list_files
+    monkeypatch.setattr(session, "list_files", lambda *args: listed.append(args) or real(*args))
+    for n in range(4):  # bodies made up for the test; the first is empty
+        with open(f"{tmp_dir}/covid_data_2020050{n + 1}_000000.json", "w") as file:
+            file.write('[{"id_de_caso": "1"}]' * (n > 0))
+    base = work_dir(spark, "test_manifest_listing")
+    streaming.ingest_manifest_stream(spark, tmp_dir, f"{base}/log", f"{base}/ckpt", "feed", max_files_per_trigger=1)
+    log = streaming.read_manifest_log(spark, f"{base}/log").collect()
+    assert len(listed) == 1 and sorted(r.status for r in log) == ["corrupt", "success", "success", "success"]
+
+
 def test_weekly_stream_drops_rows_for_closed_weeks(spark, tmp_dir):
     from caselake.schemas import RAW_CASE_SCHEMA
 
