@@ -1,8 +1,8 @@
 """Case history across raw batches.
 
 Each ingest re-fetches the feed, so a case recurs in many batches (``source_file``; names
-sort in landing order). All operators first aggregate to one row per (case, batch) with a
-map-side partial aggregate, so a case delivered very often stays cheap; windows then run
+sort in landing order). All operators first combine rows with a map-side partial aggregate,
+per case or per (case, batch), so a case delivered very often stays cheap; windows then run
 over at most one row per batch of a case.
 """
 
@@ -31,29 +31,34 @@ def case_recurrence(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_rows(raw: DataFrame) -> DataFrame:
+def latest_rows(raw: DataFrame, needed: list[str] | None = None) -> DataFrame:
     """Per case, the row from its latest batch and the number of batches holding it.
 
     Rows of one batch that differ are ranked by comparing the columns in table order as
     text, NULL lowest, and the greatest is taken. Columns: the case id, ``versions`` and
-    ``row`` (a struct of all columns).
+    ``row`` (a struct of the batch and the other columns).
+
+    Rows are combined where they are read and sent once, by case. Columns behind the last of the
+    ``needed`` ones can't change which of their values win, so those are not sent.
     """
-    row = F.struct(*[F.col(c) for c in raw.columns])
-    per_batch = raw.groupBy(CASE, BATCH).agg(F.max(row).alias("row"))
-    return per_batch.groupBy(CASE).agg(
-        F.max(F.struct(F.col(BATCH), F.col("row"))).getField("row").alias("row"),
-        F.count(F.lit(1)).alias("versions"),
-    )
+    others = [c for c in raw.columns if c not in (CASE, BATCH)]
+    if needed is not None:
+        others = others[: 1 + max(map(others.index, needed))]
+    # A struct, as a set leaves out NULL.
+    batches = F.collect_set(F.struct(BATCH))
+    return raw.groupBy(CASE).agg(F.max(F.struct(BATCH, *others)).alias("row"), F.size(batches).cast("bigint").alias("versions"))
 
 
-def current_rows(raw: DataFrame) -> DataFrame:
-    """Each case once, as its whole row from the latest batch that delivered it."""
-    return latest_rows(raw).select("row.*")
+def current_rows(raw: DataFrame, needed: list[str] | None = None) -> DataFrame:
+    """Each case once, as its row from the latest batch that delivered it: the whole row, or at
+    least its case id, batch and ``needed`` columns."""
+    latest = latest_rows(raw, needed).select(CASE, "row.*")
+    return latest.select(*[c for c in raw.columns if c in latest.columns])
 
 
 def latest_case_state(raw: DataFrame) -> DataFrame:
     """The current record of each case: its row from the latest batch that delivered it."""
-    latest = latest_rows(raw)
+    latest = latest_rows(raw, STATE_COLUMNS)
     return latest.select(
         CASE, F.col("row").getField(BATCH).alias(BATCH),
         *[F.col("row").getField(c).alias(c) for c in STATE_COLUMNS], "versions")

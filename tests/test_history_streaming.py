@@ -105,6 +105,18 @@ def test_manifest_stream_lists_a_zone_once_a_run(spark, tmp_dir, monkeypatch):
     assert len(listed) == 1 and sorted(r.status for r in log) == ["corrupt", "success", "success", "success"]
 
 
+def test_latest_rows_are_sent_once_and_only_as_far_as_needed(spark):
+    columns = ["id_de_caso", *history.STATE_COLUMNS, "rest", "source_file"]
+    rows = [("1", "d", "x", "", None, None, "z", "b1"), ("1", "a", "x", "", None, None, "b", "b2"), ("1", "a", "y", "", None, None, "a", "b2"),
+            ("1", None, "z", "", None, None, "c", "b2"), ("2", "a", None, None, None, None, "a", None)]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    state = history.latest_case_state(raw)
+    plan = state._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "rest" not in plan.split("Exchange hashpartitioning")[0]
+    assert {tuple(r) for r in state.collect()} == {("1", "b2", "a", "y", "", None, None, 2), ("2", None, "a", None, None, None, None, 1)}
+    assert {tuple(r) for r in history.current_rows(raw).collect()} == {rows[2], rows[4]}
+
+
 def test_weekly_stream_drops_rows_for_closed_weeks(spark, tmp_dir):
     from caselake.schemas import RAW_CASE_SCHEMA
 
