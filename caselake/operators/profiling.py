@@ -72,10 +72,13 @@ def duplicate_rows_by_file(raw: DataFrame, batch: str = "source_file") -> DataFr
     """Per raw file: rows, distinct rows, and exact repeats (rows equal in every column,
     NULLs equal), the copies an ingest can deliver inside one file.
 
-    Identical rows are counted together with a partial aggregate on all columns, so a row
-    repeated many times is combined on each partition before the shuffle.
+    Rows are told apart by a SHA-256 digest of all their values, so only digests are shuffled. A
+    row repeated many times is combined on each partition first.
     """
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    # Each value with its length before it, so that no two rows give the same text.
+    texts = [F.col(c).cast("string") for c in raw.columns]
+    whole = F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts])
+    copies = raw.groupBy(batch, F.unhex(F.sha2(whole, 256)).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
     return copies.groupBy(batch).agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from caselake.operators import clean, combine, summaries
+from caselake.operators import clean, combine, profiling, summaries
 from caselake.plans import jobs
 from caselake.schemas import RAW_CASE_COLUMNS
 
@@ -131,3 +131,12 @@ def test_report_range_prunes_partitions(spark, small_dir, tmp_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(año" in plan
     assert df.filter(F.month("fecha_reporte_web") != 7).count() == 0
+
+
+def test_repeated_rows_are_counted_by_digest(spark):
+    # Rows made up for the test: equal when joined as text, but not in each column.
+    rows = [("a", "bc", None, "f"), ("ab", "c", None, "f"), ("ab", None, "c", "f"), ("ab", "", "c", "f"), ("a", "bc", None, "f"), ("a", "bc", None, None)]
+    repeats = profiling.duplicate_rows_by_file(spark.createDataFrame(rows, "a string, b string, c string, source_file string"))
+    assert {tuple(r) for r in repeats.collect()} == {("f", 5, 4, 1), (None, 1, 1, 0)}
+    sent = [line for line in repeats._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert sent[-1].split("hashpartitioning")[1].split(")")[0].count("#") == 2  # the file and the digest
