@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from caselake.functions import normalize_text, parse_age, parse_timestamp
 from caselake.operators import approx, clean, combine, comparison, epidemic, history, layout, ml, profiling, spelling, summaries
 from caselake.plans import batch_totals, jobs
-from caselake.schemas import RAW_CASE_COLUMNS, RAW_CASE_SCHEMA
+from caselake.schemas import ETL_FIELDS, RAW_CASE_COLUMNS, RAW_CASE_SCHEMA
 from caselake.session import use_utc, work_dir
 from caselake.sources import exports, lake, raw_zone
 from caselake.streaming import cases as streaming
@@ -529,7 +529,7 @@ def nowcast_cases_by_onset(spark: SparkSession, folder: str) -> DataFrame:
 
 def outcome_curve_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """Share of cases still ill, recovered and dead by days since diagnosis and age band."""
-    return epidemic.outcome_curve(clean.valid_cases(history.current_rows(_raw(spark, folder)), QUERY_RUN_TS))
+    return epidemic.outcome_curve(clean.valid_cases(history.current_rows(_raw(spark, folder), ETL_FIELDS), QUERY_RUN_TS))
 
 
 def predict_active_cases(spark: SparkSession, folder: str) -> DataFrame:
