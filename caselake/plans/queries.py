@@ -534,5 +534,5 @@ def outcome_curve_by_age(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_active_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of recovery of every case that is still active."""
-    return jobs.predict_active_cases(_valid(spark, folder), history.current_rows(_raw(spark, folder)),
+    return jobs.predict_active_cases(_valid(spark, folder), history.current_rows(_raw(spark, folder), [*ETL_FIELDS, "recuperado", *ml.CATEGORY_INPUTS]),
                                      work_dir(spark, "saved_outcome_model"))
