@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caselake.functions import fill_category, parse_timestamp
+from caselake.session import reliable_checkpoint
 
 CASE = "id_de_caso"
 BATCH = "source_file"
@@ -21,14 +22,24 @@ STATE_COLUMNS = ["fecha_reporte_web", "estado", "recuperado", "fecha_recuperado"
 
 
 def case_recurrence(raw: DataFrame) -> DataFrame:
-    """Per case: rows, distinct batches, first and last batch."""
-    per_batch = raw.groupBy(CASE, BATCH).agg(F.count(F.lit(1)).alias("n"))
-    return per_batch.groupBy(CASE).agg(
+    """Per case: rows, distinct batches, first and last batch.
+
+    Batches are told apart and compared by number: numbers need no sorting of all rows, and far
+    less memory than names. Numbering them runs in one task, over one row per landing.
+    """
+    numbered = raw.select(BATCH).filter(F.col(BATCH).isNotNull()).distinct() \
+        .withColumn("number", F.row_number().over(Window.orderBy(BATCH)))
+    names = F.broadcast(reliable_checkpoint(numbered))
+    per_batch = raw.select(CASE, BATCH).join(names, BATCH, "left").groupBy(CASE, "number").agg(F.count(F.lit(1)).alias("n"))
+    cases = per_batch.groupBy(CASE).agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("files"),
-        F.min(BATCH).alias("first_file"),
-        F.max(BATCH).alias("last_file"),
+        F.min("number").alias("first"),
+        F.max("number").alias("last"),
     )
+    for end in ("first", "last"):
+        cases = cases.join(names.select(F.col("number").alias(end), F.col(BATCH).alias(f"{end}_file")), end, "left")
+    return cases.select(CASE, "rows", "files", "first_file", "last_file")
 
 
 def latest_rows(raw: DataFrame, needed: list[str] | None = None) -> DataFrame:

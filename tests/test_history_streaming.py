@@ -156,3 +156,11 @@ def test_batch_in_pieces_over_several_triggers(spark, small_dir, tmp_dir):
         streaming.latest_case_state(stream, f"{base}/state", f"{base}/ckpt")
     want = bag(history.latest_case_state(raw.select(*RAW_CASE_COLUMNS)).collect())
     assert bag(jobs.read_case_state(spark, f"{base}/state").collect()) == want
+
+
+def test_case_recurrence_compares_batches_without_sorting_all_rows(spark):
+    rows = [("1", "b2"), ("1", "b1"), ("1", "b2"), ("2", "b3"), ("2", None), ("3", None), (None, "b1")]
+    got = history.case_recurrence(spark.createDataFrame(rows, "id_de_caso string, source_file string"))
+    assert {tuple(r) for r in got.collect()} == {
+        ("1", 3, 2, "b1", "b2"), ("2", 2, 2, "b3", "b3"), ("3", 1, 1, None, None), (None, 1, 1, "b1", "b1")}
+    assert "SortAggregate" not in got._jdf.queryExecution().executedPlan().toString()
