@@ -1,6 +1,7 @@
 """Current-state tables, the incremental trusted table, published tables, and comparing stores."""
 
 import datetime as dt
+import json
 import os
 import random
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from caselake.operators import comparison, ml
 from caselake.plans import jobs
 from caselake.plans import queries as q
-from caselake.session import create_text, list_files
+from caselake.session import create_text, list_files, read_text
 from caselake.sources import lake, raw_zone
 from caselake.sources.commits import CommitLog
 from caselake.sources.state_table import StateTable
@@ -154,3 +155,22 @@ def test_cross_validation_and_the_saved_model(spark, tmp_dir):
     one_class = df.filter(f"{ml.LABEL} = 1")
     assert {r.auc for r in jobs.choose_outcome_model(one_class, f"{tmp_dir}/constant").collect()} == {None}
     assert jobs.choose_outcome_model(df.limit(0), f"{tmp_dir}/none").count() == 0
+
+
+def test_a_backlog_of_batches_merges_in_few_jobs_with_a_commit_each(spark, tmp_dir):
+    rng = random.Random(4)
+    names = [f"b{i:02d}" for i in range(40)]
+    rows = [(str(rng.randrange(30)), rng.choice(names[:-1]), rng.choice([None, "x", "y"])) for _ in range(500)]
+    df = spark.createDataFrame(rows, "key string, batch string, value string")
+    one, each = (StateTable(spark, f"{tmp_dir}/{name}", "key", "batch", ["value"]) for name in ("one", "each"))
+    one.merge(df, names)
+    written = []
+    each._write = lambda run: written.append(run) or StateTable._write(each, run)
+    for _ in range(2):  # a repeated run changes nothing
+        each.merge_each(df, names)
+        assert bag(each.read(["value"]).collect()) == bag(one.read(["value"]).collect())
+        assert each.batches() == names
+    assert each.log.latest()[0] == 80 and len(written) <= 4
+    each.log = CommitLog(spark, f"{tmp_dir}/each")
+    first = json.loads(read_text(spark, f"{each.log.folder}/9.json"))
+    assert first["batches"] == names[:10]
