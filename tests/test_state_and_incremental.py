@@ -174,3 +174,11 @@ def test_a_backlog_of_batches_merges_in_few_jobs_with_a_commit_each(spark, tmp_d
     each.log = CommitLog(spark, f"{tmp_dir}/each")
     first = json.loads(read_text(spark, f"{each.log.folder}/9.json"))
     assert first["batches"] == names[:10]
+
+
+def test_combinations_are_counted_in_many_tasks_before_they_meet_in_one(spark):
+    rows = spark.range(1000).selectExpr("cast(id % 5 as int) fold", "cast(id % 90 as int) edad", "'F' sexo",
+                                        "'Comunitaria' fuente_tipo_contagio", f"cast(id % 2 as int) {ml.LABEL}")
+    got = ml.fold_combinations(rows)
+    assert got.rdd.getNumPartitions() == 1 and got.agg(F.sum("rows")).first()[0] == 1000
+    assert "Coalesce" not in got._jdf.queryExecution().executedPlan().toString()
