@@ -26,14 +26,14 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from caselake.llm.components import connected_components
-from caselake.llm.tables import remember_only, saved
+from caselake.llm.tables import in_blocks, release_memory, remember_only, saved
 
 WORDS = 5
 #: Two documents link when 100 * intersection >= PERCENT * union.
 PERCENT = 80
 BANDS, HASHES_PER_BAND = 40, 5
 BLOCK_CHARS = 1 << 20
-#: Words whose hashes a Python worker remembers: about 20 MB, as other operators' caches stay too.
+#: Words whose hashes a Python worker remembers: about 50 MB, as other operators' caches stay too.
 REMEMBERED_WORDS = 1 << 17
 #: Shingles in a block of candidates, about, which bounds a task's memory.
 BLOCK_SHINGLES = 500_000
@@ -129,6 +129,8 @@ class ShingleIndex:
 
 def _search_block(rows: pd.DataFrame) -> pd.DataFrame:
     """Links from the block's asking documents, as many as it takes to connect components."""
+    remember_only(None)
+    release_memory()
     rows = rows.sort_values("id", ignore_index=True)
     ids, found = rows["id"].to_numpy(), []
     sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
@@ -168,14 +170,16 @@ def near_copy_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
 
     @F.pandas_udf("n long, class string, keys array<long>")
-    def describe(texts: pd.Series) -> pd.DataFrame:
-        sets = map(shingle_set, texts)
-        rows = [(len(s), xxhash.xxh3_128_hexdigest(s.tobytes()), band_keys(s)) if len(s) else (0, None, None) for s in sets]
-        return pd.DataFrame(rows, columns=["n", "class", "keys"])
+    def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in in_blocks(batches):
+            sets = map(shingle_set, texts)
+            rows = [(len(s), xxhash.xxh3_128_hexdigest(s.tobytes()), band_keys(s)) if len(s) else (0, None, None) for s in sets]
+            yield pd.DataFrame(rows, columns=["n", "class", "keys"])
 
     @F.pandas_udf("binary")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shingle_set(t).tobytes())
+    def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in in_blocks(batches):
+            yield texts.map(lambda t: shingle_set(t).tobytes())
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = saved(rows.select("id", describe("text").alias("d")).select("id", "d.*"), "shingle-keys")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from caselake.llm.tables import release_memory
 from caselake.llm.tokens import word_tokenizer
 
 #: Tokens that a task packs at a time, which bounds its memory.
@@ -148,8 +149,11 @@ def pack(
                 if held >= GROUP_TOKENS:
                     yield packed(ids, tokens)
                     ids, tokens, held = [], [], 0
+                    release_memory()
         if tokens:
             yield packed(ids, tokens)
+            del ids, tokens
+        release_memory()
 
     # A seeded order, the same in every attempt of a task, makes the groups random. The row's own
     # number keeps repeated rows apart.

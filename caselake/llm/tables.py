@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import ctypes
+from collections.abc import Callable, Iterator
 from typing import Any
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from caselake.session import work_dir
 
 #: A table is broadcast only when it has at most this many (narrow) rows.
 BROADCAST_ROWS = 100_000
+#: Rows whose results a Python worker holds and sends at a time.
+BLOCK_ROWS = 1000
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -37,6 +42,25 @@ def small_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def release_memory() -> None:
+    """Give memory that this Python worker has freed back to the system.
+
+    Arrow and the C library keep it otherwise, and workers stay beside the executor's own process.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc only
+        trim(0)
+
+
+def in_blocks(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The rows of ``batches`` in order, at most ``BLOCK_ROWS`` at a time, to keep results small."""
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK_ROWS):
+            yield batch.iloc[start : start + BLOCK_ROWS]
+        del batch
+        release_memory()
+
+
 _remembered: list[tuple[Any, Any]] = []
 
 
@@ -48,5 +72,6 @@ def remember_only(make: Callable | None, *arguments: Any) -> Any:
     """
     if not _remembered or _remembered[0][0] != (make, arguments):
         _remembered.clear()
+        release_memory()
         _remembered.append(((make, arguments), make(*arguments) if make else None))
     return _remembered[0][1]

@@ -9,9 +9,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from caselake.llm import chat, components, exact_copies, language, mixture, near_copies, packing, pseudonyms, secrets, tokens, vector_search, web_pages
+from caselake.llm import chat, components, exact_copies, language, mixture, near_copies, packing, pseudonyms, secrets, tables, tokens, vector_search, web_pages
 
 DOCS = "doc_id long, text string, row string, digest string, place string, id string, n long"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -29,6 +30,18 @@ def words(rng, n):
 ODD_TEXTS = [None, "", " \n\t", "one", "x" * 50_000, "tie", "tie"]
 
 
+def test_workers_hold_few_results_and_give_back_memory(monkeypatch):
+    released = []
+    monkeypatch.setattr(tables, "release_memory", lambda: released.append(1))
+    batches = [pd.Series(range(2500)), pd.Series([], dtype="int64"), pd.Series([7])]
+    blocks = list(tables.in_blocks(iter(batches)))
+    assert [len(b) for b in blocks] == [1000, 1000, 500, 1] and len(released) == 3
+    assert pd.concat(blocks).tolist() == [*range(2500), 7]
+    tables.remember_only(dict)
+    tables.remember_only(None)
+    assert len(released) >= 4
+
+
 def test_empty_tables(spark):
     none = documents(spark, []).limit(0)
     assert packing.pack(none, TOKENIZER).count() == 0
