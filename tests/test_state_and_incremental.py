@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from caselake.operators import comparison, ml
 from caselake.plans import jobs
 from caselake.plans import queries as q
+from caselake.schemas import RAW_CASE_COLUMNS, RAW_CASE_SCHEMA
 from caselake.session import create_text, list_files, read_text
 from caselake.sources import lake, raw_zone
 from caselake.sources.commits import CommitLog
@@ -105,6 +106,19 @@ def test_incremental_etl_equals_one_run_and_leaves_other_months_alone(spark, odd
     assert bag(jobs.read_trusted(spark, trusted).select(want.columns).collect()) == bag(want.collect())
 
 
+def test_incremental_etl_saves_rows_only_in_the_trusted_table(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "reliable_checkpoint", lambda df: pytest.fail("rows were saved twice"))
+    raw = [("1", "2020-05-01 00:00:00", "40", "a"), ("2", "2020-06-01 00:00:00", "41", "a"), ("3", "no date", "1", "b"), ("4", "2020-05-02 00:00:00", "42", "c")]
+    values = [dict.fromkeys(RAW_CASE_COLUMNS, "x") | dict(zip(("id_de_caso", "fecha_reporte_web", "edad", "source_file"), r)) for r in raw]
+    df = spark.createDataFrame(values, RAW_CASE_SCHEMA)
+    months = []
+    while (report := jobs.etl_new_batches(df, f"{tmp_dir}/trusted", q.QUERY_RUN_TS, max_batches=1))["batches"]:
+        months.append(report["months"])
+    assert months == [["año=2020/mes=5", "año=2020/mes=6"], [], ["año=2020/mes=5"]]
+    got = jobs.read_trusted(spark, f"{tmp_dir}/trusted").select("id_de_caso", "mes").collect()
+    assert sorted((r[0], int(r[1])) for r in got) == [("1", 5), ("2", 6), ("4", 5)]
+
+
 def test_published_table_keeps_every_text_and_no_earlier_rows(spark, tmp_dir):
     texts = [None, "", " a ", 'say "x", y', "back\\slash\\", "line\nbreak\r\nend", "é", "\\N", "''", '"', "#1", "\t"]
     when = dt.datetime(2020, 2, 29, 1, 2, 3, 456789)
