@@ -117,6 +117,14 @@ def test_latest_rows_are_sent_once_and_only_as_far_as_needed(spark):
     assert {tuple(r) for r in history.current_rows(raw).collect()} == {rows[2], rows[4]}
 
 
+def test_only_differing_rows_of_a_batch_are_sent_with_the_columns_that_rank_them(spark):
+    rows = [("1", "a", "x", None, "b1"), ("1", "b", None, "x", "b1"), ("2", "c", "y", None, "b1"), ("2", "d", "z", None, "b2")]
+    raw = spark.createDataFrame(rows, "id_de_caso string, edad string, estado string, recuperado string, source_file string")
+    latest = {r.id_de_caso: r.row.asDict(recursive=True) for r in history.latest_rows(raw, ["recuperado"]).collect()}
+    assert latest["1"]["recuperado"] == "x" and latest["1"]["tie_breaker"] == {"edad": "b", "estado": None, "recuperado": "x"}
+    assert latest["2"] == {"source_file": "b2", "tie_breaker": None, "recuperado": None}
+
+
 def test_weekly_stream_drops_rows_for_closed_weeks(spark, tmp_dir):
     from caselake.schemas import RAW_CASE_SCHEMA
 
