@@ -40,6 +40,19 @@ def test_state_table_takes_pieces_of_batches_in_any_order(spark, tmp_dir):
     assert sorted(table.batches()) == sorted({r[1] for r in rows})
 
 
+def test_state_records_are_shuffled_when_read_and_with_few_columns(spark, tmp_dir):
+    table = StateTable(spark, f"{tmp_dir}/state", "key", "batch", ["first", "second", "third"])
+    for piece in ([("1", "b", "x", None, "p"), ("2", "b", "x", "u", "p")], [("1", "b", "y", "v", None), ("1", "a", "z", "w", "q")]):
+        table.merge(spark.createDataFrame(piece, "key string, batch string, first string, second string, third string"))
+    state = table.read(["second"])
+    plan = state._jdf.queryExecution().executedPlan().toString()
+    assert "third" not in plan.split("Scan parquet")[0]
+    assert {tuple(r) for r in state.collect()} == {("1", "b", "v", 2), ("2", "b", "u", 1)}
+    assert {tuple(r) for r in table.read([]).collect()} == {("1", "b", 2), ("2", "b", 1)}
+    runs = [f"{table.path}/{run['folder']}" for run in table.log.latest()[1]["runs"]]
+    assert spark.read.parquet(*runs).count() == 4
+
+
 def test_commits_are_whole_and_never_overwritten(spark, tmp_dir):
     log = CommitLog(spark, tmp_dir)
     assert log.latest() == (0, {})
